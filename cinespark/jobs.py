@@ -317,3 +317,107 @@ def candidate_counts(spark, base) -> DataFrame:
 
 def most_recommended(spark, base) -> DataFrame:
     return R.most_recommended(recommend_all_movies(spark, base))
+
+
+# ------------------------------------------------------------ streams
+#
+# Each streaming job reads its table as a stream, runs until everything
+# available has been processed (as a scheduled run would), and returns its
+# sink read back. A run folder holds the sinks and the checkpoints.
+
+
+def _finish(spark, queries, timeout: float | None = 1800) -> None:
+    from cinespark.streaming.runner import await_all
+
+    await_all(spark, queries if isinstance(queries, list) else [queries], timeout)
+
+
+def ingest_movie_stream(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming.ingest import ingest_movie_stream as ingest
+
+    path = _out(spark, "ingest_movie_stream", out)
+    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    _finish(spark, ingest(stream, f"{path}/catalog", f"{path}/checkpoint", once=True))
+    return spark.read.schema(_catalog_schema()).parquet(f"{path}/catalog")
+
+
+def _catalog_schema():
+    from cinespark import schema as S
+
+    return S.CATALOG
+
+
+def fan_out_ingest(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming.ingest import fan_out_ingest as fan_out
+
+    path = _out(spark, "fan_out_ingest", out)
+    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    fan_out(spark, stream, f"{path}/catalog", f"{path}/checkpoint", once=True, timeout=1800)
+    return spark.read.schema(_catalog_schema()).parquet(f"{path}/catalog")
+
+
+def messages_per_hour_stream(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming import counts
+
+    path = _out(spark, "messages_per_hour_stream", out)
+    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    _finish(spark, counts.messages_per_hour_stream(stream, f"{path}/out", f"{path}/ck", once=True))
+    return counts.read_messages_per_hour(spark, f"{path}/out")
+
+
+def request_counts_stream(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_request_stream
+    from cinespark.streaming import counts
+
+    path = _out(spark, "request_counts_stream", out)
+    stream = read_request_stream(spark, base, "web_requests.parquet")
+    _finish(spark, counts.request_counts_stream(stream, f"{path}/out", f"{path}/ck", once=True))
+    return spark.read.parquet(f"{path}/out")
+
+
+def dedupe_message_stream(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming.dedupe import OUTPUT
+    from cinespark.streaming.dedupe import dedupe_message_stream as dedupe
+
+    path = _out(spark, "dedupe_message_stream", out)
+    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    _finish(spark, dedupe(stream, f"{path}/out", f"{path}/ck", once=True))
+    return spark.read.parquet(f"{path}/out").select(*OUTPUT)
+
+
+def upsert_catalog_stream(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming import upsert
+
+    path = _out(spark, "upsert_catalog_stream", out)
+    upsert.create_keyed_catalog(T.read_catalog(spark, base), f"{path}/table")
+    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    _finish(spark, upsert.upsert_catalog_stream(spark, stream, f"{path}/table", f"{path}/ck", once=True))
+    return upsert.read_keyed_catalog(spark, f"{path}/table")
+
+
+def recommend_stream(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_request_stream
+    from cinespark.streaming import recommend as RS
+
+    path = _out(spark, "recommend_stream", out)
+    stream = read_request_stream(spark, base, "web_requests.parquet")
+    query = RS.recommend_stream(
+        spark, stream, lambda: T.read_catalog(spark, base), f"{path}/out", f"{path}/ck", once=True
+    )
+    _finish(spark, query)
+    return RS.read_answers(spark, f"{path}/out")
+
+
+def live_dashboard(spark, base, out: str | None = None) -> DataFrame:
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming import dashboard
+
+    path = _out(spark, "live_dashboard", out)
+    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    _finish(spark, dashboard.live_dashboard(spark, stream, f"{path}/out", f"{path}/ck", once=True))
+    return dashboard.dashboard_summary(dashboard.read_dashboard(spark, f"{path}/out"))
