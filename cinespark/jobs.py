@@ -421,3 +421,40 @@ def live_dashboard(spark, base, out: str | None = None) -> DataFrame:
     stream = read_message_stream(spark, base, "movie_messages.parquet")
     _finish(spark, dashboard.live_dashboard(spark, stream, f"{path}/out", f"{path}/ck", once=True))
     return dashboard.dashboard_summary(dashboard.read_dashboard(spark, f"{path}/out"))
+
+
+# ------------------------------------------------------------ recommendation graph
+
+
+def recommendation_components(spark, base) -> DataFrame:
+    from cinespark.operators.graph import connected_components, link_edges, movie_nodes
+
+    catalog = T.read_catalog(spark, base)
+    lists = recommend_all_movies(spark, base)
+    return connected_components(movie_nodes(catalog), link_edges(lists))
+
+
+def recommendation_rank(spark, base) -> DataFrame:
+    from cinespark.operators.graph import link_edges, link_rank, movie_nodes
+
+    catalog = T.read_catalog(spark, base)
+    lists = recommend_all_movies(spark, base)
+    return link_rank(movie_nodes(catalog), link_edges(lists))
+
+
+def approx_recommend_all(spark, base) -> DataFrame:
+    return R.approx_recommend_all(T.read_catalog(spark, base))
+
+
+def refresh_recommendations(spark, base, out: str | None = None) -> DataFrame:
+    """Store lists for the stored catalogue, merge the messages, and bring
+    the stored lists up to date; return the refreshed lists."""
+    from cinespark.operators.refresh import refresh_lists, write_lists
+
+    path = _out(spark, "refresh_recommendations", out)
+    catalog = T.read_catalog(spark, base)
+    write_lists(R.recommend_all(catalog), f"{path}/lists")
+    merged = K.upsert_catalog(catalog, T.read_messages(spark, base))
+    merged = write_table(merged, f"{path}/catalog")
+    refresh_lists(spark, R.recommend_all(merged), f"{path}/lists", f"{path}/changes")
+    return spark.read.parquet(f"{path}/lists").select(*R.RECOMMENDATIONS_COLUMNS)

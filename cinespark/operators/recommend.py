@@ -58,6 +58,7 @@ POPULARITY_BUCKET_RATIO = 1.1
 # broadcasts them after measuring their real size).
 BROADCAST_SEEDS = 1000
 
+RECOMMENDATIONS_COLUMNS = ["seed_id", "rank", "id", "title", "score"]
 SEED_COLUMNS = ["seed_key", "seed_id", "s_title", "s_genres", "s_pop", "s_rate", "s_coll"]
 CANDIDATE_COLUMNS = ["id", "title", "c_genres", "c_pop", "c_rate", "c_coll"]
 
@@ -280,14 +281,23 @@ _KEY = {POPULARITY: "k_pop", RATING: "k_rate", GENRE: "k_genre", COLLECTION: "k_
 
 
 def scored_pairs(
-    seeds: DataFrame, candidates: DataFrame, rules: Rules = Rules(), small_seeds: bool = False
+    seeds: DataFrame,
+    candidates: DataFrame,
+    rules: Rules = Rules(),
+    small_seeds: bool = False,
+    cell_limit: int | None = None,
 ) -> DataFrame:
     """All qualifying (seed, candidate row) pairs with their score.
 
     ``seeds`` and ``candidates`` come from :func:`seed_features` and
     :func:`candidate_features`. Set ``small_seeds`` only when the seeds are
     known to number at most :data:`BROADCAST_SEEDS`; they are then broadcast
-    to the candidate scan instead of shuffled."""
+    to the candidate scan instead of shuffled.
+
+    ``cell_limit`` keeps only the lowest-id candidates of each join cell,
+    trading completeness for a bounded number of comparisons per seed and
+    cell; every pair it returns is still a qualifying pair with its exact
+    score."""
     parts = []
     for must, fail in _branches(rules):
         keys = [_KEY[c] for c in must]
@@ -295,6 +305,15 @@ def scored_pairs(
         if small_seeds:
             left = F.broadcast(left)
         right = _candidate_keys(candidates, must, rules)
+        if cell_limit is not None:
+            lowest = Window.partitionBy(*keys).orderBy(
+                F.col("id").asc_nulls_last(), F.col("title").asc_nulls_last()
+            )
+            right = (
+                right.withColumn("_cell_rank", F.row_number().over(lowest))
+                .filter(F.col("_cell_rank") <= cell_limit)
+                .drop("_cell_rank")
+            )
         joined = left.join(right, on=keys, how="inner")
         cond = other_title()
         for name in must:
@@ -451,6 +470,25 @@ def recommend_all(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return recommend(catalog, unique_movies(catalog), rules)
 
 
+def approx_recommend_all(
+    catalog: DataFrame, rules: Rules = Rules(), cell_limit: int = 40
+) -> DataFrame:
+    """Cheaper top-k lists for every movie id.
+
+    Each join cell offers a seed only its ``cell_limit`` lowest-id rows, so
+    the comparisons per seed are bounded by the number of cells it touches
+    times ``cell_limit`` instead of growing with the catalogue. Lists may
+    miss candidates beyond that cut, but every listed pair qualifies and
+    carries its exact score. Seeds left with no candidate are answered again
+    without the cut, so every seed with a qualifying candidate is listed."""
+    seeds = seed_features(unique_movies(catalog))
+    cands = candidate_features(catalog)
+    quick = top_matches(scored_pairs(seeds, cands, rules, cell_limit=cell_limit), rules.k)
+    missed = seeds.join(quick.select("seed_key").distinct(), "seed_key", "left_anti")
+    rest = top_matches(scored_pairs(missed, cands, rules), rules.k)
+    return _output(quick.unionByName(rest))
+
+
 def candidate_counts(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """How many candidate rows qualify for each movie id before the cut."""
     seeds = seed_features(unique_movies(catalog))
