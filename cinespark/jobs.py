@@ -458,3 +458,33 @@ def refresh_recommendations(spark, base, out: str | None = None) -> DataFrame:
     merged = write_table(merged, f"{path}/catalog")
     refresh_lists(spark, R.recommend_all(merged), f"{path}/lists", f"{path}/changes")
     return spark.read.parquet(f"{path}/lists").select(*R.RECOMMENDATIONS_COLUMNS)
+
+
+# ------------------------------------------------------------ models
+
+
+def rating_model(spark, base, out: str | None = None) -> DataFrame:
+    """Train, save the model to ``<out>/model``, store the held-out error
+    beside the baseline's in ``<out>/report``, and return the predictions."""
+    from cinespark.operators.learn import train_rating_model
+
+    path = _out(spark, "rating_model", out)
+    model, predictions, report = train_rating_model(T.read_catalog(spark, base))
+    model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame(
+        [(report.model_rmse, report.baseline_rmse, report.held_out_movies)],
+        "model_rmse double, baseline_rmse double, held_out_movies bigint",
+    ).write.mode("overwrite").parquet(f"{path}/report")
+    return write_table(predictions, f"{path}/predictions")
+
+
+def genre_tagger(spark, base, out: str | None = None) -> DataFrame:
+    """Train, save the model to ``<out>/model``, store the held-out F1 beside
+    the baseline's in ``<out>/report``, and return the tags."""
+    from cinespark.operators.learn import save_genre_model, train_genre_tagger
+
+    path = _out(spark, "genre_tagger", out)
+    model, tags, report = train_genre_tagger(T.read_catalog(spark, base))
+    save_genre_model(model, f"{path}/model")
+    spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{path}/report")
+    return write_table(tags, f"{path}/tags")
