@@ -158,3 +158,41 @@ def request_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(F.lit("no_route"))
     )
     return joined.select("request_id", "route", outcome.alias("outcome"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FIRST_PAGE_SQL = """
+select row_number() over (order by popularity desc nulls last, id asc nulls last,
+  title asc nulls last)::bigint as rank, id, title, popularity
+from movie_catalog order by rank limit 10
+"""
+
+PAGE_COUNT_SQL = """
+select count(*)::bigint as total_movies,
+  case when count(*) = 0 then 1 else ceil(count(*) / 10.0) end::bigint as total_pages
+from movie_catalog
+"""
+
+FULL_RANKING_SQL = """
+select rank, ceil(rank / 10.0)::bigint as page, id, title, popularity from (
+  select row_number() over (order by popularity desc nulls last, id asc nulls last,
+    title asc nulls last)::bigint as rank, id, title, popularity from movie_catalog)
+"""
+
+REQUEST_OUTCOMES_SQL = r"""
+with r as (select distinct on (request_id) * from web_requests),
+p as (select *, case when page is null then 1
+  when regexp_full_match(page, '\s*[+-]?[0-9]+\s*')
+  then try_cast(trim(page, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) as bigint) end as n
+  from r),
+t as (select distinct title from movie_catalog where id is not null and title is not null)
+select request_id, route, case
+  when route = '/' then case when n >= 1 then 'ok' else 'bad_page' end
+  when route = '/recommendations' then case
+    when p.title is null or p.title = '' then 'redirect'
+    when p.title not in (select title from t) then 'not_found'
+    when n is null or n < 1 then 'bad_page' else 'ok' end
+  else 'no_route' end as outcome
+from p
+"""

@@ -203,3 +203,27 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
     ]
     spark = catalog.sparkSession
     return spark.createDataFrame(rows, "check string, rows bigint, share double")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TITLE_INDEX_SQL = """
+select title, min(id) as seed_id, count(distinct id)::bigint as movies
+from movie_catalog where id is not null and title is not null group by title
+"""
+
+SHARED_TITLES_SQL = """
+select title, count(distinct id)::bigint as movies, min(id) as seed_id
+from movie_catalog where id is not null and title is not null
+group by title having count(distinct id) >= 2
+"""
+
+UNKNOWN_GENRE_PAIRS_SQL = """
+with r as (select row_number() over () as rid, genre_id, genres_name from movie_catalog
+  where genre_id is not null and genres_name is not null),
+p as (select distinct rid, genre_id[i] as genre_id, genres_name[i] as genre_name
+  from (select *, unnest(generate_series(1, greatest(len(genre_id), len(genres_name)))) as i from r))
+select genre_id, genre_name, count(*)::bigint as rows from p
+where not exists (select 1 from genre_list g where g.genre_id = p.genre_id and g.name = p.genre_name)
+group by 1, 2
+"""

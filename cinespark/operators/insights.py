@@ -195,3 +195,77 @@ def approx_popularity_quantiles(catalog: DataFrame, accuracy: int = 10_000) -> D
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results over the tables as views, used to
+# check the jobs above.
+
+_GENRES = "list_distinct(list_filter(genres_name, lambda x: x is not null))"
+_VALID_DAY = (
+    "case when regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "then try_cast(release_date as date) end"
+)
+
+RELEASE_BY_YEAR_SQL = f"""
+select date_trunc('year', d)::date as period, count(*)::bigint as movies
+from (select {_VALID_DAY} as d from movie_catalog) where d is not null group by 1
+"""
+
+TOP_POPULAR_SQL = """
+select row_number() over (order by popularity desc nulls last, id asc nulls last,
+  title asc nulls last)::bigint as rank, id, title, popularity
+from movie_catalog order by rank limit 10
+"""
+
+TOP_VOTED_SQL = """
+select row_number() over (order by vote_count desc nulls last, id asc nulls last,
+  title asc nulls last)::bigint as rank, id, title, vote_count
+from movie_catalog order by rank limit 10
+"""
+
+GENRE_RATINGS_SQL = f"""
+select genre, count(*)::bigint as movies, avg(vote_average) as avg_rating
+from (select unnest({_GENRES}) as genre, vote_average from movie_catalog) group by genre
+"""
+
+LANGUAGE_SHARES_SQL = """
+select original_language as language, count(*)::bigint as movies,
+  count(*) / sum(count(*)) over () as share
+from movie_catalog where original_language is not null group by 1
+"""
+
+GENRE_PAIRS_SQL = f"""
+with r as (select row_number() over () as rid, {_GENRES} as gs from movie_catalog),
+e as (select rid, unnest(gs) as g from r)
+select a.g as genre_a, b.g as genre_b, count(*)::bigint as movies
+from e a join e b on a.rid = b.rid and a.g < b.g group by 1, 2
+"""
+
+COMPANY_TOTALS_SQL = """
+select company_id, count(*)::bigint as movies, avg(vote_average) as avg_rating,
+  coalesce(sum(revenue), 0)::double as total_revenue
+from (select unnest(list_distinct(list_filter(id_production_company, lambda x: x is not null)))
+  as company_id, vote_average, revenue from movie_catalog) group by 1
+"""
+
+COUNTRY_TOTALS_SQL = """
+select country, count(*)::bigint as movies, avg(vote_average) as avg_rating,
+  coalesce(sum(budget), 0)::bigint as total_budget
+from (select unnest(list_distinct(list_filter(name_production_countries, lambda x: x is not null)))
+  as country, vote_average, budget from movie_catalog) group by 1
+"""
+
+COLLECTION_TOTALS_SQL = """
+select belongs_to_collection.id as collection_id, count(*)::bigint as movies,
+  avg(vote_average) as avg_rating, coalesce(sum(revenue), 0)::double as total_revenue
+from movie_catalog where belongs_to_collection.id is not null group by 1
+"""
+
+YEARLY_TOTALS_SQL = f"""
+select year(d)::bigint as year, count(*)::bigint as movies,
+  coalesce(sum(case when budget > 0 then budget end), 0)::bigint as total_budget,
+  coalesce(sum(case when revenue > 0 then revenue end), 0)::double as total_revenue
+from (select {_VALID_DAY} as d, budget, revenue from movie_catalog) where d is not null group by 1
+"""

@@ -176,3 +176,25 @@ def approx_distinct_clients(requests: DataFrame, rsd: float = 0.005) -> DataFram
             F.approx_count_distinct("client_id", rsd).cast("long").alias("clients_est"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TITLE_RESOLUTION_SQL = """
+with r as (select distinct on (request_id) request_id, title from web_requests
+  where route = '/recommendations'),
+t as (select title, min(id) as seed_id from movie_catalog
+  where id is not null and title is not null group by title)
+select r.request_id, r.title, case when r.title is null or r.title = '' then 'empty_title'
+  when t.seed_id is null then 'not_found' else 'ok' end as status,
+  case when r.title is null or r.title = '' then null else t.seed_id end as seed_id
+from r left join t on r.title = t.title
+"""
+
+TOP_TITLES_SQL = """
+with r as (select distinct on (request_id) request_id, title from web_requests
+  where route = '/recommendations' and title is not null and title <> '')
+select row_number() over (order by count(*) desc, title asc)::bigint as rank, title,
+  count(*)::bigint as requests
+from r group by title order by rank limit 10
+"""
