@@ -438,10 +438,47 @@ def recommend(
     return out
 
 
+def _one_seed_pairs(catalog: DataFrame, title: str, rules: Rules) -> DataFrame | None:
+    """Qualifying candidates of one title's seed, or None without a seed.
+
+    The seed's rule values are looked up once (a single row) and enter the
+    candidate scan as constants, so the whole catalogue is read in one
+    filtered pass with no join or shuffle."""
+    seed = seed_features(seed_for_title(catalog, title)).first()
+    if seed is None:
+        return None
+    constants = {
+        "seed_key": F.lit(seed["seed_key"]).cast("long"),
+        "seed_id": F.lit(seed["seed_id"]).cast("long"),
+        "s_title": F.lit(seed["s_title"]),
+        "s_genres": F.array(*[F.lit(g) for g in seed["s_genres"]]).cast("array<string>"),
+        "s_pop": F.lit(seed["s_pop"]).cast("long"),
+        "s_rate": F.lit(seed["s_rate"]).cast("long"),
+        "s_coll": F.lit(seed["s_coll"]).cast("string"),
+    }
+    cands = candidate_features(catalog).select("*", *[c.alias(n) for n, c in constants.items()])
+    return cands.select(
+        "seed_key", "seed_id", "id", "title", score(rules).alias("score"), other_title().alias("_other")
+    ).filter(F.col("_other") & (F.col("score") >= rules.min_match)).drop("_other")
+
+
+def _top_of_one(pairs: DataFrame, k: int) -> DataFrame:
+    # orderBy + limit keeps k rows per task; the final numbering sees k rows.
+    top = pairs.orderBy(*ranking_order()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*ranking_order())).cast("long"))
+
+
+def _no_recommendations(catalog: DataFrame) -> DataFrame:
+    return catalog.sparkSession.createDataFrame([], "seed_id bigint, rank bigint, id bigint, title string, score bigint")
+
+
 def recommend_for_title(catalog: DataFrame, title: str, rules: Rules = Rules()) -> DataFrame:
     """Top-k similar movies for one title; no rows when the title is empty
     or unknown."""
-    return recommend(catalog, seed_for_title(catalog, title), rules, small_seeds=True)
+    pairs = _one_seed_pairs(catalog, title, rules)
+    if pairs is None:
+        return _no_recommendations(catalog)
+    return _output(_top_of_one(pairs, rules.k))
 
 
 def recommend_distinct_titles(
@@ -449,9 +486,10 @@ def recommend_distinct_titles(
 ) -> DataFrame:
     """As :func:`recommend_for_title`, with at most one movie per distinct
     candidate title, so repeats and remakes cannot fill the list."""
-    return recommend(
-        catalog, seed_for_title(catalog, title), rules, small_seeds=True, one_per_title=True
-    )
+    pairs = _one_seed_pairs(catalog, title, rules)
+    if pairs is None:
+        return _no_recommendations(catalog)
+    return _output(_top_of_one(distinct_titles(pairs), rules.k))
 
 
 def unique_movies(catalog: DataFrame) -> DataFrame:
