@@ -102,8 +102,49 @@ class Rules:
 
 # ---------------------------------------------------------------- features
 
+# Genre sets are compared as bit masks when the catalogue holds at most this
+# many distinct genre names (one bit each, in code-point order); otherwise
+# as arrays.
+MASK_BITS = 63
+
+
+def genre_code(catalog: DataFrame) -> list[str] | None:
+    """The catalogue's distinct genre names in code-point order, or None when
+    there are more than :data:`MASK_BITS` (at most that many are fetched)."""
+    names = (
+        catalog.select(F.explode(distinct_names(F.col("genres_name"))).alias("g"))
+        .distinct()
+        .orderBy("g")
+        .limit(MASK_BITS + 1)
+        .collect()
+    )
+    code = [r["g"] for r in names]
+    return code if len(code) <= MASK_BITS else None
+
+
+def _bit_index(code: list[str]) -> Column:
+    return F.create_map(*[x for i, g in enumerate(code) for x in (F.lit(g), F.lit(i))])
+
+
+def genre_bit(name: Column, code: list[str]) -> Column:
+    """The mask bit of one genre name (0 for a name outside the code)."""
+    if not code:
+        return F.lit(0).cast("long")
+    index = F.try_element_at(_bit_index(code), name)
+    # Powers of two up to 2^62 are exact in a double.
+    return F.coalesce(F.pow(F.lit(2.0), index).cast("long"), F.lit(0).cast("long"))
+
 
-def seed_features(rows: DataFrame, key: Column | str | None = None) -> DataFrame:
+def genre_mask(names: Column, code: list[str]) -> Column:
+    """A genre list as a bit mask: bit i set when the list holds code[i]."""
+    return F.aggregate(
+        distinct_names(names), F.lit(0).cast("long"), lambda acc, g: acc.bitwiseOR(genre_bit(g, code))
+    )
+
+
+def seed_features(
+    rows: DataFrame, key: Column | str | None = None, code: list[str] | None = None
+) -> DataFrame:
     """Seed rows to the values the rules read, with the seed defaults:
     no genres count as none, no popularity or rating as 0, no title as ''.
 
@@ -118,10 +159,11 @@ def seed_features(rows: DataFrame, key: Column | str | None = None) -> DataFrame
         fixed6(F.coalesce(F.col("popularity"), F.lit(0.0))).alias("s_pop"),
         fixed6(F.coalesce(F.col("vote_average"), F.lit(0.0))).alias("s_rate"),
         F.col("name_collection").alias("s_coll"),
+        *([genre_mask(F.col("genres_name"), code).alias("s_gmask")] if code is not None else []),
     )
 
 
-def candidate_features(catalog: DataFrame) -> DataFrame:
+def candidate_features(catalog: DataFrame, code: list[str] | None = None) -> DataFrame:
     """Every catalogue row as a candidate; repeated rows stay repeated."""
     return catalog.select(
         F.col("id"),
@@ -130,13 +172,16 @@ def candidate_features(catalog: DataFrame) -> DataFrame:
         fixed6(F.col("popularity")).alias("c_pop"),
         fixed6(F.col("vote_average")).alias("c_rate"),
         F.col("name_collection").alias("c_coll"),
+        *([genre_mask(F.col("genres_name"), code).alias("c_gmask")] if code is not None else []),
     )
 
 
 # ---------------------------------------------------------------- clauses
 
 
-def shares_genre() -> Column:
+def shares_genre(masked: bool = False) -> Column:
+    if masked:
+        return F.col("s_gmask").bitwiseAND(F.col("c_gmask")) != 0
     # Both arrays are non-null and hold no nulls, so the overlap is never null.
     return F.arrays_overlap(F.col("s_genres"), F.col("c_genres"))
 
@@ -161,21 +206,21 @@ def other_title() -> Column:
     return ~F.coalesce(F.col("title") == F.col("s_title"), F.lit(False))
 
 
-def clause(name: str, rules: Rules) -> Column:
+def clause(name: str, rules: Rules, masked: bool = False) -> Column:
     expr = {
         POPULARITY: lambda: near_popularity(rules),
         RATING: lambda: near_rating(rules),
-        GENRE: shares_genre,
+        GENRE: lambda: shares_genre(masked),
         COLLECTION: same_collection,
     }[name]()
     return F.coalesce(expr, F.lit(False))
 
 
-def score(rules: Rules) -> Column:
+def score(rules: Rules, masked: bool = False) -> Column:
     """One point per rule met; a null anywhere earns nothing for that rule."""
     total = None
     for name in rules.clauses:
-        point = clause(name, rules).cast("long")
+        point = clause(name, rules, masked).cast("long")
         total = point if total is None else total + point
     return total
 
@@ -248,6 +293,24 @@ def _branches(rules: Rules) -> list[tuple[tuple[str, ...], tuple[str, ...]]]:
 
 
 def _seed_keys(seeds: DataFrame, must: tuple[str, ...], rules: Rules) -> DataFrame:
+    out = _seed_keys_all(seeds, must, rules)
+    if "s_gmask" in seeds.columns:
+        out = out.drop("s_genres")
+    return out
+
+
+def _candidate_keys(
+    cands: DataFrame, must: tuple[str, ...], rules: Rules, code: list[str] | None
+) -> DataFrame:
+    out = _candidate_keys_all(cands, must, rules)
+    if "c_gmask" in cands.columns:
+        if GENRE in must:
+            out = out.withColumn("k_bit", genre_bit(F.col("k_genre"), code))
+        out = out.drop("c_genres")
+    return out
+
+
+def _seed_keys_all(seeds: DataFrame, must: tuple[str, ...], rules: Rules) -> DataFrame:
     out = seeds
     if POPULARITY in must:
         out = out.withColumn("k_pop", F.explode(popularity_buckets(F.col("s_pop"), rules)))
@@ -260,7 +323,7 @@ def _seed_keys(seeds: DataFrame, must: tuple[str, ...], rules: Rules) -> DataFra
     return out
 
 
-def _candidate_keys(cands: DataFrame, must: tuple[str, ...], rules: Rules) -> DataFrame:
+def _candidate_keys_all(cands: DataFrame, must: tuple[str, ...], rules: Rules) -> DataFrame:
     out = cands
     if POPULARITY in must:
         out = out.withColumn("k_pop", popularity_bucket(F.col("c_pop"))).filter(
@@ -286,6 +349,7 @@ def scored_pairs(
     rules: Rules = Rules(),
     small_seeds: bool = False,
     cell_limit: int | None = None,
+    code: list[str] | None = None,
 ) -> DataFrame:
     """All qualifying (seed, candidate row) pairs with their score.
 
@@ -297,14 +361,18 @@ def scored_pairs(
     ``cell_limit`` keeps only the lowest-id candidates of each join cell,
     trading completeness for a bounded number of comparisons per seed and
     cell; every pair it returns is still a qualifying pair with its exact
-    score."""
+    score.
+
+    ``code`` is the genre code both feature tables were built with (masks);
+    without it genre lists are compared as arrays."""
+    masked = code is not None and "s_gmask" in seeds.columns
     parts = []
     for must, fail in _branches(rules):
         keys = [_KEY[c] for c in must]
         left = _seed_keys(seeds, must, rules)
         if small_seeds:
             left = F.broadcast(left)
-        right = _candidate_keys(candidates, must, rules)
+        right = _candidate_keys(candidates, must, rules, code if masked else None)
         if cell_limit is not None:
             lowest = Window.partitionBy(*keys).orderBy(
                 F.col("id").asc_nulls_last(), F.col("title").asc_nulls_last()
@@ -317,21 +385,26 @@ def scored_pairs(
         joined = left.join(right, on=keys, how="inner")
         cond = other_title()
         for name in must:
-            cond = cond & clause(name, rules)
+            cond = cond & clause(name, rules, masked)
         for name in fail:
-            cond = cond & ~clause(name, rules)
+            cond = cond & ~clause(name, rules, masked)
         if GENRE in must:
-            # Keep a pair sharing several genres under its smallest one only.
-            cond = cond & (
-                F.col("k_genre")
-                == F.array_min(F.array_intersect(F.col("s_genres"), F.col("c_genres")))
-            )
+            # Keep a pair sharing several genres under its smallest one only:
+            # with masks, the lowest common bit is the smallest shared name.
+            if masked:
+                common = F.col("s_gmask").bitwiseAND(F.col("c_gmask"))
+                cond = cond & (common.bitwiseAND(-common) == F.col("k_bit"))
+            else:
+                cond = cond & (
+                    F.col("k_genre")
+                    == F.array_min(F.array_intersect(F.col("s_genres"), F.col("c_genres")))
+                )
         # Rules of the branch hold and earlier ones fail: only later rules
         # can still add points.
         later = rules.clauses[rules.clauses.index(must[-1]) + 1 :]
         points = F.lit(len(must)).cast("long")
         for name in later:
-            points = points + clause(name, rules).cast("long")
+            points = points + clause(name, rules, masked).cast("long")
         parts.append(
             joined.filter(cond).select("seed_key", "seed_id", "id", "title", points.alias("score"))
         )
@@ -427,8 +500,9 @@ def recommend(
 
     Output: ``seed_key`` (when ``key`` is given), ``seed_id, rank, id,
     title, score``."""
-    seeds = seed_features(seed_rows, key)
-    pairs = scored_pairs(seeds, candidate_features(catalog), rules, small_seeds)
+    code = genre_code(catalog)
+    seeds = seed_features(seed_rows, key, code)
+    pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, small_seeds, code=code)
     if one_per_title:
         pairs = distinct_titles(pairs)
     ranked = top_matches(pairs, rules.k)
@@ -519,18 +593,22 @@ def approx_recommend_all(
     miss candidates beyond that cut, but every listed pair qualifies and
     carries its exact score. Seeds left with no candidate are answered again
     without the cut, so every seed with a qualifying candidate is listed."""
-    seeds = seed_features(unique_movies(catalog))
-    cands = candidate_features(catalog)
-    quick = top_matches(scored_pairs(seeds, cands, rules, cell_limit=cell_limit), rules.k)
+    code = genre_code(catalog)
+    seeds = seed_features(unique_movies(catalog), code=code)
+    cands = candidate_features(catalog, code)
+    quick = top_matches(
+        scored_pairs(seeds, cands, rules, cell_limit=cell_limit, code=code), rules.k
+    )
     missed = seeds.join(quick.select("seed_key").distinct(), "seed_key", "left_anti")
-    rest = top_matches(scored_pairs(missed, cands, rules), rules.k)
+    rest = top_matches(scored_pairs(missed, cands, rules, code=code), rules.k)
     return _output(quick.unionByName(rest))
 
 
 def candidate_counts(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """How many candidate rows qualify for each movie id before the cut."""
-    seeds = seed_features(unique_movies(catalog))
-    pairs = scored_pairs(seeds, candidate_features(catalog), rules)
+    code = genre_code(catalog)
+    seeds = seed_features(unique_movies(catalog), code=code)
+    pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, code=code)
     counts = pairs.groupBy("seed_key").agg(F.count("*").alias("candidates"))
     return (
         seeds.select("seed_key", "seed_id")
