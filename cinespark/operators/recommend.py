@@ -45,6 +45,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinespark.functions.columns import FIXED_ONE, distinct_names, fixed6
+from cinespark.plans.storage import cut_lineage
 from cinespark.schema import CATALOG_COLUMNS
 
 POPULARITY, RATING, GENRE, COLLECTION = "popularity", "rating", "genre", "collection"
@@ -501,7 +502,9 @@ def recommend(
     Output: ``seed_key`` (when ``key`` is given), ``seed_id, rank, id,
     title, score``."""
     code = genre_code(catalog)
-    seeds = seed_features(seed_rows, key, code)
+    # Every branch reads the seeds; they are stored once rather than
+    # selected again per branch.
+    seeds = cut_lineage(seed_features(seed_rows, key, code))
     pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, small_seeds, code=code)
     if one_per_title:
         pairs = distinct_titles(pairs)
@@ -594,7 +597,7 @@ def approx_recommend_all(
     carries its exact score. Seeds left with no candidate are answered again
     without the cut, so every seed with a qualifying candidate is listed."""
     code = genre_code(catalog)
-    seeds = seed_features(unique_movies(catalog), code=code)
+    seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
     cands = candidate_features(catalog, code)
     quick = top_matches(
         scored_pairs(seeds, cands, rules, cell_limit=cell_limit, code=code), rules.k
@@ -607,7 +610,7 @@ def approx_recommend_all(
 def candidate_counts(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """How many candidate rows qualify for each movie id before the cut."""
     code = genre_code(catalog)
-    seeds = seed_features(unique_movies(catalog), code=code)
+    seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
     pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, code=code)
     counts = pairs.groupBy("seed_key").agg(F.count("*").alias("candidates"))
     return (

@@ -45,11 +45,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably so later stages and retries reuse it.
 
-    A reliable checkpoint survives the loss of the executor that computed it,
-    unlike a cache or a local checkpoint.
+    The rows are written once as a Parquet table below the shared folder and
+    read back, which ends the plan there. Unlike a cache or a local
+    checkpoint, the table survives the loss of the executor that computed
+    it; unlike ``DataFrame.checkpoint`` it computes ``df`` only once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
