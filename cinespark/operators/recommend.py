@@ -580,9 +580,107 @@ def unique_movies(catalog: DataFrame) -> DataFrame:
     )
 
 
+# Catalogues with fewer candidate rows than this are answered in one pass of
+# branch joins: forming all their qualifying pairs costs less than the extra
+# jobs of the rounds below.
+ROUNDS_MIN_CANDIDATES = 200_000
+
+# The first id block holds about this many candidates per wanted row; each
+# later block is BLOCK_GROWTH times larger.
+FIRST_BLOCK_PER_ROW = 100
+BLOCK_GROWTH = 4
+
+
+def _id_blocks(cands: DataFrame, k: int) -> list[Column]:
+    """Conditions on ``id`` cutting the candidates into blocks of rising ids,
+    growing geometrically, with rows without id last. The bounds come from
+    a bounded quantile sketch of the ids."""
+    total = cands.filter(F.col("id").isNotNull()).count()
+    if total == 0:
+        return [F.col("id").isNull()]
+    share = min(1.0, FIRST_BLOCK_PER_ROW * k / total)
+    shares = []
+    while share < 1.0:
+        shares.append(share)
+        share *= BLOCK_GROWTH
+    bounds = (
+        sorted(set(cands.filter(F.col("id").isNotNull()).approxQuantile("id", shares, 1e-4)))
+        if shares
+        else []
+    )
+    blocks, low = [], None
+    for bound in bounds:
+        cond = F.col("id") <= F.lit(bound)
+        blocks.append(cond if low is None else (F.col("id") > F.lit(low)) & cond)
+        low = bound
+    blocks.append(F.col("id").isNotNull() if low is None else F.col("id") > F.lit(low))
+    blocks.append(F.col("id").isNull())
+    return blocks
+
+
+def recommend_in_rounds(
+    catalog: DataFrame, seed_rows: DataFrame, rules: Rules = Rules(), key: str | None = None
+) -> DataFrame:
+    """Top-k lists for many seeds without forming every qualifying pair.
+
+    With the three rules and a minimum of two points, a list holds the
+    seed's three-point candidates first, then two-point ones by id. So:
+
+    1. every three-point pair is found by one equi-join on popularity
+       bucket, rating bucket and genre together (these pairs are few);
+    2. only seeds with fewer than k of them need two-point candidates, and
+       only their lowest ids: candidates are taken in blocks of rising id
+       (each block larger than the last), and a seed leaves as soon as it
+       holds enough, because later blocks only hold larger ids.
+
+    The result equals :func:`recommend`; work grows with the rows needed
+    rather than with all qualifying pairs."""
+    if rules.min_match != 2 or rules.use_collection:
+        return recommend(catalog, seed_rows, rules, key)
+    if catalog.count() < ROUNDS_MIN_CANDIDATES:
+        return recommend(catalog, seed_rows, rules, key)
+    k = rules.k
+    code = genre_code(catalog)
+    seeds = cut_lineage(seed_features(seed_rows, key, code))
+    cands = cut_lineage(candidate_features(catalog, code))
+    cols = ["seed_key", "seed_id", "id", "title", "score"]
+
+    three = Rules(rules.popularity_tolerance, rules.rating_tolerance, 3, False, k)
+    best = cut_lineage(top_matches(scored_pairs(seeds, cands, three, code=code), k).select(*cols))
+    found = best.groupBy("seed_key").agg(F.count(F.lit(1)).alias("_found"))
+    open_seeds = cut_lineage(
+        seeds.join(found, "seed_key", "left")
+        .withColumn("_need", F.lit(k) - F.coalesce(F.col("_found"), F.lit(0)))
+        .filter(F.col("_need") > 0)
+        .drop("_found")
+    )
+    parts = [best]
+    for block in _id_blocks(cands, k):
+        if open_seeds.isEmpty():
+            break
+        pairs = scored_pairs(open_seeds, cands.filter(block), rules, code=code)
+        took = cut_lineage(top_matches(pairs.filter(F.col("score") == 2), k).select(*cols))
+        parts.append(took)
+        got = took.groupBy("seed_key").agg(F.count(F.lit(1)).alias("_got"))
+        open_seeds = cut_lineage(
+            open_seeds.join(got, "seed_key", "left")
+            .withColumn("_need", F.col("_need") - F.coalesce(F.col("_got"), F.lit(0)))
+            .filter(F.col("_need") > 0)
+            .drop("_got")
+        )
+    everything = parts[0]
+    for part in parts[1:]:
+        everything = everything.unionByName(part)
+    ranked = top_matches(everything, k)
+    out = _output(ranked)
+    if key is not None:
+        out = ranked.select(F.col("seed_key"), *out.columns)
+    return out
+
+
 def recommend_all(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Top-k similar movies for every movie id, for serving by lookup."""
-    return recommend(catalog, unique_movies(catalog), rules)
+    return recommend_in_rounds(catalog, unique_movies(catalog), rules)
 
 
 def approx_recommend_all(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinespark.functions.columns import utc_day
 from cinespark.operators.catalog import title_index
-from cinespark.operators.recommend import Rules, recommend, title_seed_rows
+from cinespark.operators.recommend import Rules, recommend_in_rounds, title_seed_rows
 
 RECOMMEND_ROUTE = "/recommendations"
 
@@ -69,7 +69,7 @@ def recommend_requests(
     resolved = resolve_titles(requests, catalog).filter(F.col("status") == "ok")
     asked_titles = resolved.select("title").distinct()
     seeds = title_seed_rows(catalog).join(asked_titles, "title", "left_semi")
-    lists = recommend(catalog, seeds, rules, key="title").withColumnRenamed(
+    lists = recommend_in_rounds(catalog, seeds, rules, key="title").withColumnRenamed(
         "seed_key", "_asked"
     )
     return resolved.select("request_id", F.col("title").alias("_asked")).join(

@@ -107,14 +107,22 @@ select seed_id, rank, id, title, score from (
 """
 
 
+@pytest.mark.parametrize("plan", ["branches", "rounds"])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_all_movies_equal_brute_force(spark, request, scratch, which):
+def test_all_movies_equal_brute_force(spark, request, scratch, monkeypatch, which, plan):
     base = request.getfixturevalue(which)
     cat = read_catalog(spark, base)
     # The seed row of each id is fixed first, so both sides use the same one.
     seeds = R.unique_movies(cat)
     seeds.write.parquet(f"{scratch}/seeds")
-    got = R.recommend(cat, spark.read.parquet(f"{scratch}/seeds")).toPandas()
+    seeds = spark.read.parquet(f"{scratch}/seeds")
+    if plan == "rounds":
+        # Small blocks, so that seeds leave over several rounds.
+        monkeypatch.setattr(R, "ROUNDS_MIN_CANDIDATES", 0)
+        monkeypatch.setattr(R, "FIRST_BLOCK_PER_ROW", 5)
+        got = R.recommend_in_rounds(cat, seeds).toPandas()
+    else:
+        got = R.recommend(cat, seeds).toPandas()
     expected = duck(
         {"movie_catalog": f"{base}/movie_catalog.parquet", "seeds": f"{scratch}/seeds"},
         BRUTE_FORCE,
