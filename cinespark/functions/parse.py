@@ -125,3 +125,15 @@ def typed_movie(movie: Column) -> Column:
             value = release_day(value)
         fields.append(value.alias(f.name))
     return F.struct(*fields)
+
+
+def encode_movie(movies: DataFrame) -> DataFrame:
+    """Movie records (the 25 document fields) as topic messages: ``key`` is
+    the movie id in decimal (null without id), ``value`` the record as UTF-8
+    JSON. Keying by id spreads movies over a topic's partitions and keeps
+    each movie's versions in order."""
+    fields = [F.col(f.name) for f in S.MOVIE.fields]
+    return movies.select(
+        F.col("id").cast("string").cast("binary").alias("key"),
+        F.to_json(F.struct(*fields)).cast("binary").alias("value"),
+    )

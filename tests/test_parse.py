@@ -133,3 +133,23 @@ def test_documents_round_trip(spark):
     assert docs.count() == 2
     back = parse_documents(docs).orderBy("id").collect()
     assert back == cat.filter("id is not null").orderBy("id").collect()
+
+
+def test_encode_then_parse_round_trips(spark):
+    from cinespark import schema as S
+    from cinespark.functions.parse import encode_movie, parse_movie
+
+    # Movie records made up for the test, with wide numbers and nested nulls.
+    movies = spark.createDataFrame(
+        [
+            {"id": 1, "title": "A", "budget": 3000000000, "revenue": 2923706026.0,
+             "genres": [{"id": 1, "name": "X"}, None], "popularity": 0.1,
+             "belongs_to_collection": {"id": 2, "name": "C", "poster_path": None, "backdrop_path": None}},
+            {"id": 2, "title": None, "genres": [], "production_companies": None},
+        ],
+        S.MOVIE,
+    )
+    messages = encode_movie(movies)
+    assert [bytes(r["key"]) for r in messages.orderBy("key").collect()] == [b"1", b"2"]
+    back = messages.select(parse_movie(F.col("value").cast("string")).alias("m")).select("m.*")
+    assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(movies.collect(), key=lambda r: r["id"])
