@@ -488,3 +488,11 @@ def genre_tagger(spark, base, out: str | None = None) -> DataFrame:
     save_genre_model(model, f"{path}/model")
     spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{path}/report")
     return write_table(tags, f"{path}/tags")
+
+
+def lookup_recommendations(spark, base) -> DataFrame:
+    """Store the title index and all-movie lists, then answer every logged
+    recommendation request by lookup in them."""
+    index = title_index(spark, base)
+    lists = recommend_all_movies(spark, base)
+    return Q.lookup_recommendations(T.read_requests(spark, base), index, lists)

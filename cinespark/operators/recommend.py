@@ -60,8 +60,6 @@ POPULARITY_BUCKET_RATIO = 1.1
 BROADCAST_SEEDS = 1000
 
 RECOMMENDATIONS_COLUMNS = ["seed_id", "rank", "id", "title", "score"]
-SEED_COLUMNS = ["seed_key", "seed_id", "s_title", "s_genres", "s_pop", "s_rate", "s_coll"]
-CANDIDATE_COLUMNS = ["id", "title", "c_genres", "c_pop", "c_rate", "c_coll"]
 
 
 @dataclass(frozen=True)

@@ -198,3 +198,21 @@ select row_number() over (order by count(*) desc, title asc)::bigint as rank, ti
   count(*)::bigint as requests
 from r group by title order by rank limit 10
 """
+
+
+def lookup_recommendations(requests: DataFrame, index: DataFrame, lists: DataFrame) -> DataFrame:
+    """Answer recommendation requests from stored lists, without scanning the
+    catalogue: each resolved request joins the title index (title to seed
+    id) and then the stored lists keyed by seed id.
+
+    ``index`` has ``title, seed_id``; ``lists`` has ``seed_id, rank, id,
+    title, score``. A seed id stored more than once under different rows
+    may have been listed from another of its rows than the title's own;
+    :func:`recommend_requests` answers from the title's own row."""
+    asked = titled_requests(requests).select("request_id", F.col("title").alias("_asked"))
+    seeds = asked.join(
+        index.select(F.col("title").alias("_asked"), "seed_id"), "_asked"
+    ).select("request_id", "seed_id")
+    return seeds.join(lists, "seed_id").select(
+        "request_id", "seed_id", "rank", "id", "title", "score"
+    )

@@ -88,3 +88,19 @@ def test_resolution_statuses(spark):
     }
     loose = {r["title"]: (r["requests"], r["loose_match"]) for r in Q.unresolved_titles(requests, catalog).collect()}
     assert loose == {"film": (1, True), "Ghost": (1, False), "padded": (1, True)}
+
+
+def test_lookup_answers_match_batch_answers(spark, tiny):
+    requests = read_requests(spark, tiny)
+    catalog = read_catalog(spark, tiny)
+    from cinespark.operators.catalog import title_index
+
+    looked_up = Q.lookup_recommendations(requests, title_index(catalog), R.recommend_all(catalog)).toPandas()
+    batch = Q.recommend_requests(requests, catalog).toPandas()
+    # Ids whose rows all agree give the same list either way.
+    single = catalog.groupBy("id").agg(F.countDistinct(F.struct(*catalog.columns)).alias("n"))
+    plain = {r["id"] for r in single.filter("n = 1").collect()}
+    cols = ["request_id", "seed_id", "rank", "id", "score"]
+    a = looked_up[looked_up.seed_id.isin(plain)][cols].sort_values(cols).values.tolist()
+    b = batch[batch.seed_id.isin(plain)][cols].sort_values(cols).values.tolist()
+    assert a == b and len(a) > 0
