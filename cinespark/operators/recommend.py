@@ -422,10 +422,21 @@ def ranking_order() -> list[Column]:
 
 
 def top_matches(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """The best ``k`` pairs per seed by score, id and title, ranked from 1."""
-    w = Window.partitionBy("seed_key").orderBy(*ranking_order())
+    """The best ``k`` pairs per seed by score, id and title, ranked from 1.
+
+    The first cut ranks by score and id only (two integers, cheap to sort)
+    and keeps every row whose rank is within ``k``, ties included; the
+    title then breaks ties among the few rows left. Both cuts run as group
+    limits inside each task before rows are shuffled."""
+    coarse = Window.partitionBy("seed_key").orderBy(
+        F.col("score").desc(), F.col("id").asc_nulls_last()
+    )
+    fine = Window.partitionBy("seed_key").orderBy(*ranking_order())
     return (
-        pairs.withColumn("rank", F.row_number().over(w).cast("long"))
+        pairs.withColumn("_coarse", F.rank().over(coarse))
+        .filter(F.col("_coarse") <= k)
+        .drop("_coarse")
+        .withColumn("rank", F.row_number().over(fine).cast("long"))
         .filter(F.col("rank") <= k)
     )
 
