@@ -59,6 +59,9 @@ def browse_page(catalog: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -
     if page < 1 or page_size < 1:
         return _empty_page(catalog)
     start = (page - 1) * page_size
+    if start + page_size >= 2**63:
+        # No table holds that many rows.
+        return _empty_page(catalog)
     if start + page_size <= TOP_K_DEPTH:
         # At most TOP_K_DEPTH rows reach the final task, so numbering them
         # there is bounded work.
@@ -77,9 +80,14 @@ def browse_page(catalog: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -
 
 
 def total_pages(total_movies: Column, page: Column, page_size: int) -> Column:
-    """Pages needed for all rows, except 1 whenever the page asked for is empty."""
-    empty = (page - 1) * F.lit(page_size) >= total_movies
-    return F.when(empty, F.lit(1)).otherwise(F.ceil(total_movies / F.lit(page_size))).cast("long")
+    """Pages needed for all rows, except 1 whenever the page asked for is empty.
+
+    Page p is empty when (p - 1) * size >= total, that is when p - 1 is at
+    least the number of full-or-partial pages; comparing that way cannot
+    overflow for any 64-bit page number."""
+    pages = F.ceil(total_movies / F.lit(page_size)).cast("long")
+    empty = (page - 1) >= pages
+    return F.when(empty, F.lit(1).cast("long")).otherwise(pages)
 
 
 def page_count(catalog: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -25,6 +25,7 @@ def test_golden_pages(spark):
     assert B.page_count(cat, 1).first().asDict() == {"total_movies": 15, "total_pages": 2}
     assert B.page_count(cat, 3).first().asDict() == {"total_movies": 15, "total_pages": 1}
     assert B.browse_page(cat, 0).count() == 0
+    assert B.browse_page(cat, 2**62).count() == 0
     assert B.page_count(cat, 1, 0).count() == 0
 
 
@@ -65,12 +66,14 @@ def test_served_requests(spark):
             (3, when, 1, "/", None, "3"),
             (4, when, 1, "/", None, "abc"),
             (4, when, 1, "/", None, "abc"),
+            (6, when, 1, "/", None, "9223372036854775807"),
             (5, when, 1, "/recommendations", "Anchor", None),
         ],
         "request_id bigint, requested_at timestamp, client_id bigint, route string, title string, page string",
     )
     got = {r["request_id"]: r.asDict() for r in B.serve_browse_requests(requests, cat).collect()}
-    assert set(got) == {1, 2, 3, 4}
+    assert set(got) == {1, 2, 3, 4, 6}
+    assert (got[6]["status"], got[6]["total_pages"], got[6]["ids"]) == ("ok", 1, [])
     assert (got[1]["status"], got[1]["page"], got[1]["total_pages"], got[1]["ids"]) == ("ok", 1, 2, PAGE_1)
     assert got[2]["ids"] == PAGE_2
     assert (got[3]["ids"], got[3]["total_pages"]) == ([], 1)
