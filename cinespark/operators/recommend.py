@@ -602,28 +602,29 @@ BLOCK_GROWTH = 4
 
 def _id_blocks(cands: DataFrame, k: int) -> list[Column]:
     """Conditions on ``id`` cutting the candidates into blocks of rising ids,
-    growing geometrically, with rows without id last. The bounds come from
-    a bounded quantile sketch of the ids."""
-    total = cands.filter(F.col("id").isNotNull()).count()
-    if total == 0:
-        return [F.col("id").isNull()]
-    share = min(1.0, FIRST_BLOCK_PER_ROW * k / total)
-    shares = []
-    while share < 1.0:
-        shares.append(share)
-        share *= BLOCK_GROWTH
-    bounds = (
-        sorted(set(cands.filter(F.col("id").isNotNull()).approxQuantile("id", shares, 1e-4)))
-        if shares
-        else []
-    )
-    blocks, low = [], None
-    for bound in bounds:
-        cond = F.col("id") <= F.lit(bound)
-        blocks.append(cond if low is None else (F.col("id") > F.lit(low)) & cond)
-        low = bound
-    blocks.append(F.col("id").isNotNull() if low is None else F.col("id") > F.lit(low))
-    blocks.append(F.col("id").isNull())
+    growing geometrically, with rows without id last (when there are any).
+    The bounds come from a bounded quantile sketch of the ids."""
+    counts = cands.agg(
+        F.count("id").alias("with_id"), F.count(F.lit(1)).alias("rows")
+    ).first()
+    total, without_id = counts["with_id"], counts["rows"] - counts["with_id"]
+    blocks: list[Column] = []
+    if total:
+        share = min(1.0, FIRST_BLOCK_PER_ROW * k / total)
+        shares = []
+        while share < 1.0:
+            shares.append(share)
+            share *= BLOCK_GROWTH
+        with_id = cands.filter(F.col("id").isNotNull())
+        bounds = sorted(set(with_id.approxQuantile("id", shares, 1e-4))) if shares else []
+        low = None
+        for bound in bounds:
+            cond = F.col("id") <= F.lit(bound)
+            blocks.append(cond if low is None else (F.col("id") > F.lit(low)) & cond)
+            low = bound
+        blocks.append(F.col("id").isNotNull() if low is None else F.col("id") > F.lit(low))
+    if without_id:
+        blocks.append(F.col("id").isNull())
     return blocks
 
 
@@ -651,7 +652,8 @@ def recommend_in_rounds(
     k = rules.k
     code = genre_code(catalog)
     seeds = cut_lineage(seed_features(seed_rows, key, code))
-    cands = cut_lineage(candidate_features(catalog, code))
+    # A projection of the scan, cheap to read again in every round.
+    cands = candidate_features(catalog, code)
     cols = ["seed_key", "seed_id", "id", "title", "score"]
 
     three = Rules(rules.popularity_tolerance, rules.rating_tolerance, 3, False, k)
