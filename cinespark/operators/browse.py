@@ -168,7 +168,7 @@ def request_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.select("request_id", "route", outcome.alias("outcome"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 FIRST_PAGE_SQL = """
 select row_number() over (order by popularity desc nulls last, id asc nulls last,

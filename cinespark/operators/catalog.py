@@ -205,7 +205,7 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "check string, rows bigint, share double")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 TITLE_INDEX_SQL = """
 select title, min(id) as seed_id, count(distinct id)::bigint as movies

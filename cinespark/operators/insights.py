@@ -197,7 +197,7 @@ def approx_popularity_quantiles(catalog: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 #
 # DuckDB statements of the same results over the tables as views, used to
 # check the jobs above.

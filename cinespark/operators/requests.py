@@ -178,7 +178,7 @@ def approx_distinct_clients(requests: DataFrame, rsd: float = 0.005) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 TITLE_RESOLUTION_SQL = """
 with r as (select distinct on (request_id) request_id, title from web_requests

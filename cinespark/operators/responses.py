@@ -176,7 +176,7 @@ def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _OK = "(status = 200 and coalesce(json_type(try_cast(body as json)) = 'OBJECT', false))"
 
