@@ -128,7 +128,11 @@ def serve_browse_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("page", F.transform("_rows", lambda r: r["id"]).alias("ids"))
     )
     ok = F.col("page").isNotNull()
-    return asked.join(pages, "page", "left").select(
+    # Invalid pages (null) skip the join instead of sharing one null key.
+    answered = asked.filter(ok).join(pages, "page", "left").unionByName(
+        asked.filter(~ok).withColumn("ids", F.lit(None).cast("array<bigint>"))
+    )
+    return answered.select(
         "request_id",
         F.when(ok, F.lit("ok")).otherwise(F.lit("bad_page")).alias("status"),
         F.col("page").cast("long"),
@@ -139,7 +143,11 @@ def serve_browse_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def request_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """What the web app answered each logged request: ``ok``, ``bad_page``,
-    ``redirect`` (no title), ``not_found`` (unknown title) or ``no_route``."""
+    ``redirect`` (no title), ``not_found`` (unknown title) or ``no_route``.
+
+    Only recommendation requests naming a title are joined to the titles;
+    the rest (a large share of the log, all without title) never enter the
+    join, where they would all share one null key."""
     known = (
         catalog.filter(F.col("id").isNotNull() & F.col("title").isNotNull())
         .select("title")
@@ -149,7 +157,14 @@ def request_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     logged = requests.dropDuplicates(["request_id"]).select(
         "request_id", "route", "title", page_number(F.col("page")).alias("_page")
     )
-    joined = logged.join(known, "title", "left")
+    titled = (F.col("route") == "/recommendations") & F.col("title").isNotNull() & (
+        F.col("title") != ""
+    )
+    looked_up = logged.filter(titled).join(known, "title", "left")
+    rest = logged.filter(~F.coalesce(titled, F.lit(False))).withColumn(
+        "_known", F.lit(None).cast("boolean")
+    )
+    joined = looked_up.unionByName(rest)
     valid_page = F.col("_page").isNotNull()
     outcome = (
         F.when(

@@ -129,9 +129,13 @@ def unknown_genres(catalog: DataFrame, genres: DataFrame) -> DataFrame:
     )
     # The genre list is a fixed lookup of a few dozen rows.
     known = F.broadcast(genres.select("genre_id", F.col("name").alias("genre_name")))
+    complete = F.col("genre_id").isNotNull() & F.col("genre_name").isNotNull()
+    # Pairs with a null member match no listed genre and skip the lookup.
+    unknown = stored.filter(complete).join(known, ["genre_id", "genre_name"], "left_anti").unionByName(
+        stored.filter(~complete)
+    )
     return (
-        stored.join(known, ["genre_id", "genre_name"], "left_anti")
-        .groupBy("genre_id", "genre_name")
+        unknown.groupBy("genre_id", "genre_name")
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
     )
 

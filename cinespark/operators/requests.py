@@ -42,19 +42,21 @@ def titled_requests(requests: DataFrame) -> DataFrame:
 def resolve_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """``request_id, title, status, seed_id``: ``empty_title`` for a null or
     '' title, ``not_found`` when no row with an id has exactly that title,
-    else ``ok`` with the lowest such id."""
+    else ``ok`` with the lowest such id. Requests without title skip the
+    join to the title index."""
     index = title_index(catalog).select("title", "seed_id")
     asked = recommendation_requests(requests).select("request_id", "title")
     empty = F.col("title").isNull() | (F.col("title") == "")
-    return asked.join(index, "title", "left").select(
+    named = asked.filter(~empty).join(index, "title", "left").select(
         "request_id",
         "title",
-        F.when(empty, F.lit("empty_title"))
-        .when(F.col("seed_id").isNull(), F.lit("not_found"))
-        .otherwise(F.lit("ok"))
-        .alias("status"),
-        F.when(~empty, F.col("seed_id")).alias("seed_id"),
+        F.when(F.col("seed_id").isNull(), F.lit("not_found")).otherwise(F.lit("ok")).alias("status"),
+        "seed_id",
     )
+    unnamed = asked.filter(empty).select(
+        "request_id", "title", F.lit("empty_title").alias("status"), F.lit(None).cast("long").alias("seed_id")
+    )
+    return named.unionByName(unnamed)
 
 
 def recommend_requests(
