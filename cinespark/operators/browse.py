@@ -219,3 +219,21 @@ select request_id, route, case
   else 'no_route' end as outcome
 from p
 """
+
+SERVED_PAGES_SQL = r"""
+with r as (select distinct on (request_id) request_id, page from web_requests where route = '/'),
+p as (select request_id, case when page is null then 1
+  when regexp_full_match(page, '\s*[+-]?[0-9]+\s*')
+  then try_cast(trim(page, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) as bigint) end as n
+  from r),
+k as (select row_number() over (order by popularity desc nulls last, id asc nulls last,
+  title asc nulls last) as rk, id from movie_catalog),
+g as (select ceil(rk / 10.0)::bigint as pg, list(id order by rk) as ids from k group by 1),
+t as (select count(*) as total from movie_catalog)
+select request_id, case when n >= 1 then 'ok' else 'bad_page' end as status,
+  case when n >= 1 then n end as page,
+  case when n >= 1 then case when n - 1 >= ceil(total / 10.0) then 1
+    else ceil(total / 10.0) end end::bigint as total_pages,
+  case when n >= 1 then coalesce(g.ids, []) end as ids
+from p cross join t left join g on g.pg = p.n and p.n >= 1
+"""

@@ -231,3 +231,30 @@ select genre_id, genre_name, count(*)::bigint as rows from p
 where not exists (select 1 from genre_list g where g.genre_id = p.genre_id and g.name = p.genre_name)
 group by 1, 2
 """
+
+_ALL_NULL = " and ".join(f"{c} is null" for c in S.CATALOG_COLUMNS)
+
+QUALITY_COUNTS_SQL = f"""
+with c as (select * from movie_catalog),
+t as (select count(*) as total from c),
+v as (
+  select 'all_null' as "check", count(*) filter (where {_ALL_NULL}) as n from c
+  union all select 'null_id', count(*) filter (where id is null) from c
+  union all select 'null_title', count(*) filter (where title is null) from c
+  union all select 'padded_title', count(*) filter (
+    where regexp_replace(title, '^\\s+|\\s+$', '', 'g') <> title) from c
+  union all select 'null_genres', count(*) filter (where genres_name is null) from c
+  union all select 'empty_genres', count(*) filter (where len(genres_name) = 0) from c
+  union all select 'null_genre_name', count(*) filter (
+    where list_contains(list_transform(genres_name, lambda g: g is null), true)) from c
+  union all select 'bad_release_date', count(*) filter (where release_date is not null and not coalesce(
+    regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    and try_cast(release_date as date) is not null, false)) from c
+  union all select 'null_popularity', count(*) filter (where popularity is null) from c
+  union all select 'null_rating', count(*) filter (where vote_average is null) from c
+  union all select 'repeated_id', coalesce(sum(n), 0) from (
+    select count(*) as n from c where id is not null group by id having count(*) > 1)
+  union all select 'repeated_row', (select count(*) from c) - (select count(*) from (select distinct * from c))
+)
+select "check", n::bigint as rows, case when total > 0 then n / total end as share from v, t
+"""

@@ -62,7 +62,9 @@ def duck(tables: dict[str, str], sql: str):
     con = duckdb.connect()
     for name, path in tables.items():
         con.execute(f"create view {name} as select * from read_parquet('{path}')")
-    return con.execute(sql).df()
+    # Through Arrow, which keeps nulls inside lists (pandas conversion does not).
+    table = con.execute(sql).to_arrow_table()
+    return table.to_pandas()
 
 
 def _canon_value(v):
@@ -75,7 +77,10 @@ def _canon_value(v):
     if v is None:
         return None
     if isinstance(v, float | np.floating):
-        return None if math.isnan(v) else round(float(v), 6)
+        if math.isnan(v):
+            return None
+        # Nullable integer columns arrive as floats from pandas.
+        return int(v) if float(v).is_integer() else round(float(v), 6)
     if isinstance(v, np.integer | int) and not isinstance(v, bool):
         return int(v)
     if isinstance(v, pd.Timestamp):
@@ -92,6 +97,8 @@ def _canon_value(v):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, bytes | bytearray | memoryview):
         return bytes(v)
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _canon_value(v.item())
     if isinstance(v, list | tuple | np.ndarray):
         return tuple(_canon_value(x) for x in v)
     if v is pd.NA:
