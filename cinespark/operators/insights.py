@@ -74,13 +74,13 @@ def language_distribution(catalog: DataFrame) -> DataFrame:
     """``language, movies, share`` over rows with a language; codes compare
     exactly, and the shares sum to 1."""
     with_language = catalog.filter(F.col("original_language").isNotNull())
-    total = with_language.count()
-    return (
-        with_language.groupBy(F.col("original_language").alias("language"))
-        .agg(F.count(F.lit(1)).cast("long").alias("movies"))
-        .withColumn("share", F.col("movies") / F.lit(float(total)) if total else F.lit(None))
-        .select("language", "movies", F.col("share").cast("double"))
+    counts = with_language.groupBy(F.col("original_language").alias("language")).agg(
+        F.count(F.lit(1)).cast("long").alias("movies")
     )
+    # The total is one number; with no rows there are no shares to give.
+    total = with_language.count()
+    share = F.col("movies") / F.lit(float(total)) if total else F.lit(None)
+    return counts.select("language", "movies", share.cast("double").alias("share"))
 
 
 def genre_cooccurrence(catalog: DataFrame) -> DataFrame:

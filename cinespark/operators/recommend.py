@@ -353,9 +353,9 @@ def scored_pairs(
     """All qualifying (seed, candidate row) pairs with their score.
 
     ``seeds`` and ``candidates`` come from :func:`seed_features` and
-    :func:`candidate_features`. Set ``small_seeds`` only when the seeds are
-    known to number at most :data:`BROADCAST_SEEDS`; they are then broadcast
-    to the candidate scan instead of shuffled.
+    :func:`candidate_features`. Set ``small_seeds`` only after counting at
+    most :data:`BROADCAST_SEEDS` seeds; they are then broadcast to the
+    candidate scan instead of shuffled.
 
     ``cell_limit`` keeps only the lowest-id candidates of each join cell,
     trading completeness for a bounded number of comparisons per seed and
@@ -503,7 +503,6 @@ def recommend(
     seed_rows: DataFrame,
     rules: Rules = Rules(),
     key: str | None = None,
-    small_seeds: bool = False,
     one_per_title: bool = False,
 ) -> DataFrame:
     """Top-k recommendations for each seed row, keyed by ``key``.
@@ -514,7 +513,10 @@ def recommend(
     # Every branch reads the seeds; they are stored once rather than
     # selected again per branch.
     seeds = cut_lineage(seed_features(seed_rows, key, code))
-    pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, small_seeds, code=code)
+    # Counted on the stored table: the seeds are broadcast only when there
+    # are provably few of them.
+    small = seeds.count() <= BROADCAST_SEEDS
+    pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, small, code=code)
     if one_per_title:
         pairs = distinct_titles(pairs)
     ranked = top_matches(pairs, rules.k)
