@@ -158,7 +158,11 @@ CHECKS = [
 
 def catalog_quality_report(catalog: DataFrame) -> DataFrame:
     """``check, rows, share``: catalogue rows failing each data rule, every
-    rule listed even when none fails."""
+    rule listed even when none fails.
+
+    One pass: identical rows are grouped once with their multiplicity, the
+    row rules are evaluated per distinct row and weighted by it, and a
+    second, much smaller grouping by id counts repeated ids."""
     cols = S.CATALOG_COLUMNS
     all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in cols])
     title = F.col("title")
@@ -176,37 +180,36 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
         "null_popularity": F.col("popularity").isNull(),
         "null_rating": F.col("vote_average").isNull(),
     }
-    row_counts = catalog.agg(
-        F.count(F.lit(1)).alias("total"),
+    distinct_rows = catalog.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    weighted = distinct_rows.select(
+        "id",
+        "_n",
         *[
-            F.sum(F.coalesce(cond, F.lit(False)).cast("long")).alias(name)
+            (F.coalesce(cond, F.lit(False)).cast("long") * F.col("_n")).alias(name)
             for name, cond in row_checks.items()
         ],
     )
-    # Rows whose id another row also holds, all of them counted.
-    repeated_id = (
-        catalog.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_id"))
-    )
-    # Rows beyond the first of each group of identical rows.
-    repeated_row = (
-        catalog.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum(F.col("n") - 1).alias("repeated_row"))
+    per_id = weighted.groupBy("id").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.col("_n") - 1).alias("_beyond_first"),
+        *[F.sum(name).alias(name) for name in row_checks],
     )
-    # Three one-row aggregates; the results are scalars.
-    r = row_counts.first().asDict()
-    r["repeated_id"] = repeated_id.first()["repeated_id"]
-    r["repeated_row"] = repeated_row.first()["repeated_row"]
+    totals = per_id.agg(
+        F.sum("_rows").alias("total"),
+        F.sum(
+            F.when(F.col("id").isNotNull() & (F.col("_rows") > 1), F.col("_rows")).otherwise(0)
+        ).alias("repeated_id"),
+        F.sum("_beyond_first").alias("repeated_row"),
+        *[F.sum(name).alias(name) for name in row_checks],
+    ).first()
+    # One row of totals; the report has one row per rule.
+    r = totals.asDict()
     total = r["total"] or 0
     rows = [
         (name, int(r[name] or 0), (int(r[name] or 0) / total) if total else None)
         for name in CHECKS
     ]
-    spark = catalog.sparkSession
-    return spark.createDataFrame(rows, "check string, rows bigint, share double")
+    return catalog.sparkSession.createDataFrame(rows, "check string, rows bigint, share double")
 
 
 # ---------------------------------------------------------------- the same results in SQL
