@@ -104,58 +104,66 @@ def link_rank(
 
     r(v) = (1 - d) / N + d * (sum of r(u) / outdegree(u) over links u -> v
     + dangling mass / N), where the dangling mass is the total rank of nodes
-    without links out. Iterates until the rank vector moves by less than
-    ``tolerance`` in L1 norm.
-
-    Each node also has a weightless link to itself, which carries its
-    previous rank and whether it has links out through the same join, so
-    each round reads the ranks once."""
+    without links out.
+
+    Because a dangling node's rank is spread evenly, like the teleport, r is
+    proportional to the solution x of the same equation with the dangling
+    term left out, and r = x / sum(x). So the rounds iterate x with no
+    scalar fed back from the driver, and one division at the end gives r.
+
+    The weighted links are stored once, hash partitioned by source, and the
+    rank vector stays partitioned by node, so a round joins them in place
+    and shuffles only the sums per destination, combined in each task
+    first. Rounds are chained lazily and every ``CHECKPOINT_EVERY`` rounds
+    the vector is written to shared storage, which cuts the lineage and
+    gives the driver the L1 step of r (of the last round) to decide when to
+    stop: below ``tolerance``."""
+    spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("id"), F.lit(0.0).alias("rank_score"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = edges.join(out_degree, "src").select(
-        "src", "dst", (1.0 / F.col("_out")).alias("_w"), F.lit(False).alias("_self")
-    )
+    weighted = edges.join(out_degree, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
+    # A weightless link from each node to itself carries its previous value
+    # through the same join and keeps nodes without links in.
     selves = nodes.select(
-        F.col("node").alias("src"),
-        F.col("node").alias("dst"),
-        F.lit(0.0).alias("_w"),
-        F.lit(True).alias("_self"),
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("_w")
     )
-    links = cut_lineage(weighted.unionByName(selves))
-    senders = out_degree.select(F.col("src").alias("node"), F.lit(True).alias("_sends"))
-    ranks = cut_lineage(
-        nodes.join(senders, "node", "left").select(
-            "node", F.col("_sends").isNotNull().alias("_sends"), F.lit(1.0 / n).alias("rank")
-        )
+    links = (
+        cut_lineage(weighted.unionByName(selves))
+        .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     base = (1.0 - damping) / n
-    dangling = ranks.filter(~F.col("_sends")).agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(max_rounds):
-        spread = links.join(
-            ranks.select(F.col("node").alias("src"), "rank", "_sends"), "src"
-        ).groupBy(F.col("dst").alias("node"))
-        updated = spread.agg(
-            F.sum(F.col("rank") * F.col("_w")).alias("_in"),
-            F.max(F.when(F.col("_self"), F.col("rank"))).alias("_previous"),
-            F.max(F.when(F.col("_self"), F.col("_sends"))).alias("_sends"),
-        ).select(
-            "node",
-            "_sends",
-            (F.lit(base) + F.lit(damping) * (F.col("_in") + F.lit(dangling / n))).alias("rank"),
-            "_previous",
+
+    def advance(ranks: DataFrame) -> DataFrame:
+        """One round: ``node, x`` to ``node, x, _previous``."""
+        return (
+            links.join(ranks.select(F.col("node").alias("src"), "x"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                F.coalesce(F.sum(F.col("x") * F.col("_w")), F.lit(0.0)).alias("_in"),
+                F.max(F.when(F.col("_w").isNull(), F.col("x"))).alias("_previous"),
+            )
+            .select("node", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("x"), "_previous")
         )
-        updated = _keep(updated, round_no, None)
-        # One pass gives both the step size and the next dangling mass.
-        moved, dangling = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_previous"))),
-            F.coalesce(F.sum(F.when(~F.col("_sends"), F.col("rank"))), F.lit(0.0)),
+
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("x")).repartition(parts, "node")
+    rounds = 0
+    while True:
+        for _ in range(CHECKPOINT_EVERY - 1):
+            ranks = advance(ranks).select("node", "x")
+        stored = cut_lineage(advance(ranks))
+        rounds += CHECKPOINT_EVERY
+        total, moved = stored.agg(
+            F.sum("x"), F.sum(F.abs(F.col("x") - F.col("_previous")))
         ).first()
-        ranks.unpersist()
-        ranks = updated
-        if moved < tolerance:
+        ranks = stored.select("node", "x").repartition(parts, "node")
+        if moved / total < tolerance:
             break
-    else:
-        raise RuntimeError(f"rank did not settle in {max_rounds} rounds")
-    return ranks.select(F.col("node").alias("id"), F.col("rank").alias("rank_score"))
+        if rounds >= max_rounds:
+            links.unpersist()
+            raise RuntimeError(f"rank did not settle in {max_rounds} rounds")
+    links.unpersist()
+    return stored.select(F.col("node").alias("id"), (F.col("x") / F.lit(total)).alias("rank_score"))
