@@ -62,7 +62,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
         .distinct()
     )
-    links = cut_lineage(links)
+    # Links are stored once, hash partitioned by the end that meets the
+    # labels, so a round joins them in place and shuffles only the smallest
+    # labels per node, combined in each task first.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = cut_lineage(links).repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     for round_no in range(max_rounds):
         hooked = (
@@ -89,7 +93,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         if changed == 0:
             break
     else:
+        links.unpersist()
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    links.unpersist()
     return labels.select(F.col("node").alias("id"), F.col("label").alias("component"))
 
 
