@@ -52,3 +52,40 @@ def test_rank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in NODES:
         assert abs(got[v] - r[index[v]]) < 1e-9
+
+
+def _solve_rank(nodes, edges, d=0.85):
+    """The stationary rank by a direct linear solve, dangling mass spread evenly."""
+    n = len(nodes)
+    index = {v: i for i, v in enumerate(nodes)}
+    out = {v: sorted({b for a, b in edges if a == v}) for v in nodes}
+    m = np.zeros((n, n))
+    for v in nodes:
+        targets = out[v] or nodes
+        for w in targets:
+            m[index[w], index[v]] += 1.0 / len(targets)
+    r = np.linalg.solve(np.eye(n) - d * m, np.full(n, (1 - d) / n))
+    return {v: r[index[v]] for v in nodes}
+
+
+def test_rank_matches_a_linear_solve_on_random_graphs(spark):
+    rng = np.random.default_rng(7)
+    for size, links in [(30, 60), (45, 40)]:
+        nodes = list(range(100, 100 + size))
+        # Random links; some nodes send none and some take part in none.
+        senders = nodes[: size * 2 // 3]
+        edges = sorted(
+            {(int(rng.choice(senders)), int(rng.choice(nodes))) for _ in range(links)}
+        )
+        expected = _solve_rank(nodes, edges)
+        got = {
+            row["id"]: row["rank_score"]
+            for row in link_rank(
+                spark.createDataFrame([(v,) for v in nodes], "node bigint"),
+                spark.createDataFrame(edges, "src bigint, dst bigint"),
+            ).collect()
+        }
+        assert set(got) == set(nodes)
+        assert abs(sum(got.values()) - 1.0) < 1e-9
+        for v in nodes:
+            assert abs(got[v] - expected[v]) < 1e-9
