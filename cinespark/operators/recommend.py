@@ -162,8 +162,29 @@ def seed_features(
     )
 
 
-def candidate_features(catalog: DataFrame, code: list[str] | None = None) -> DataFrame:
-    """Every catalogue row as a candidate; repeated rows stay repeated."""
+def candidate_features(
+    catalog: DataFrame, code: list[str] | None = None, rows: int | None = None
+) -> DataFrame:
+    """Every catalogue row as a candidate; repeated rows stay repeated.
+
+    Each candidate row meets many seeds, so the tasks forming pairs do far
+    more work than the scan that feeds them, and a small table read as one
+    or two splits would leave most cores idle. Given a catalogue ``rows``
+    count below :data:`SPREAD_MAX_ROWS`, the candidates are dealt round-robin
+    over ``spark.sql.shuffle.partitions`` tasks; larger tables already
+    arrive in many splits and are left as they are."""
+    out = _candidate_columns(catalog, code)
+    if rows is not None and rows < SPREAD_MAX_ROWS:
+        parts = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(parts)
+    return out
+
+
+# Largest catalogue whose candidates are dealt out to every task first.
+SPREAD_MAX_ROWS = 200_000
+
+
+def _candidate_columns(catalog: DataFrame, code: list[str] | None) -> DataFrame:
     return catalog.select(
         F.col("id"),
         F.col("title"),
@@ -504,11 +525,13 @@ def recommend(
     rules: Rules = Rules(),
     key: str | None = None,
     one_per_title: bool = False,
+    catalog_rows: int | None = None,
 ) -> DataFrame:
     """Top-k recommendations for each seed row, keyed by ``key``.
 
     Output: ``seed_key`` (when ``key`` is given), ``seed_id, rank, id,
-    title, score``."""
+    title, score``. ``catalog_rows``, when the caller has counted the
+    catalogue, lets a small one spread its candidates over every task."""
     code = genre_code(catalog)
     # Every branch reads the seeds; they are stored once rather than
     # selected again per branch.
@@ -516,7 +539,8 @@ def recommend(
     # Counted on the stored table: the seeds are broadcast only when there
     # are provably few of them.
     small = seeds.count() <= BROADCAST_SEEDS
-    pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, small, code=code)
+    cands = candidate_features(catalog, code, catalog_rows)
+    pairs = scored_pairs(seeds, cands, rules, small, code=code)
     if one_per_title:
         pairs = distinct_titles(pairs)
     ranked = top_matches(pairs, rules.k)
@@ -649,8 +673,9 @@ def recommend_in_rounds(
     rather than with all qualifying pairs."""
     if rules.min_match != 2 or rules.use_collection:
         return recommend(catalog, seed_rows, rules, key)
-    if catalog.count() < ROUNDS_MIN_CANDIDATES:
-        return recommend(catalog, seed_rows, rules, key)
+    rows = catalog.count()
+    if rows < ROUNDS_MIN_CANDIDATES:
+        return recommend(catalog, seed_rows, rules, key, catalog_rows=rows)
     k = rules.k
     code = genre_code(catalog)
     seeds = cut_lineage(seed_features(seed_rows, key, code))
@@ -709,7 +734,7 @@ def approx_recommend_all(
     without the cut, so every seed with a qualifying candidate is listed."""
     code = genre_code(catalog)
     seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
-    cands = candidate_features(catalog, code)
+    cands = candidate_features(catalog, code, catalog.count())
     quick = top_matches(
         scored_pairs(seeds, cands, rules, cell_limit=cell_limit, code=code), rules.k
     )
@@ -722,7 +747,8 @@ def candidate_counts(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """How many candidate rows qualify for each movie id before the cut."""
     code = genre_code(catalog)
     seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
-    pairs = scored_pairs(seeds, candidate_features(catalog, code), rules, code=code)
+    cands = candidate_features(catalog, code, catalog.count())
+    pairs = scored_pairs(seeds, cands, rules, code=code)
     counts = pairs.groupBy("seed_key").agg(F.count("*").alias("candidates"))
     return (
         seeds.select("seed_key", "seed_id")
