@@ -190,3 +190,12 @@ def test_fan_out_fails_when_a_sink_fails(spark, small, scratch, message_files):
     with pytest.raises(Exception):
         ingest.fan_out_ingest(spark, _stream(spark, inbox), blocker, f"{scratch}/ck", once=True, timeout=300)
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_keyed_buckets_grow_with_the_table():
+    from cinespark.streaming.upsert import MIN_BUCKETS, ROWS_PER_BUCKET, bucket_count
+
+    assert bucket_count(0) == MIN_BUCKETS
+    assert bucket_count(MIN_BUCKETS * ROWS_PER_BUCKET) == MIN_BUCKETS
+    assert bucket_count(MIN_BUCKETS * ROWS_PER_BUCKET + 1) == MIN_BUCKETS + 1
+    assert bucket_count(10**11) == 10**11 // ROWS_PER_BUCKET
