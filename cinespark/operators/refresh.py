@@ -1,6 +1,7 @@
 """Keeping the stored recommendation lists up to date.
 
-The serving table is Parquet, partitioned into seed buckets. After the
+The serving table is Parquet, partitioned into seed buckets sized to the
+number of list rows. After the
 catalogue changes, the lists are recomputed and compared seed by seed with
 the stored ones through a digest of each list (ten rows at most, so
 gathering a list is bounded). Only buckets holding a changed, added or
@@ -13,21 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.operators.recommend import RECOMMENDATIONS_COLUMNS
-from cinespark.plans.storage import cut_lineage
+from cinespark.plans.storage import bucket_count, cut_lineage, record_buckets, table_buckets
 
-BUCKETS = 64
 
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("seed_id"), F.lit(buckets)).cast("int").alias("bucket")
 
-def _with_bucket(lists: DataFrame) -> DataFrame:
-    return lists.select(
-        *RECOMMENDATIONS_COLUMNS,
-        F.pmod(F.xxhash64("seed_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
-    )
+
+def _with_bucket(lists: DataFrame, buckets: int) -> DataFrame:
+    return lists.select(*RECOMMENDATIONS_COLUMNS, _bucket(buckets))
 
 
 def write_lists(lists: DataFrame, path: str) -> None:
-    """Store ``lists`` as the serving table at ``path``."""
-    _with_bucket(lists).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    """Store ``lists`` as the serving table at ``path``, in seed buckets
+    sized to the number of list rows."""
+    stored = cut_lineage(lists)
+    buckets = bucket_count(stored.count())
+    _with_bucket(stored, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    record_buckets(lists.sparkSession, path, buckets)
 
 
 def list_digests(lists: DataFrame) -> DataFrame:
@@ -61,26 +65,26 @@ def refresh_lists(spark: SparkSession, new_lists: DataFrame, path: str, changes_
     """Bring the serving table at ``path`` in line with ``new_lists``,
     rewriting only the buckets of seeds whose list changed. The changes are
     stored at ``changes_path`` and returned."""
+    buckets = table_buckets(spark, path)
     old = spark.read.parquet(path).select(*RECOMMENDATIONS_COLUMNS)
     changes = cut_lineage(list_changes(old, new_lists))
     changes.write.mode("overwrite").parquet(changes_path)
     touched = [
         r["bucket"]
-        for r in changes.select(
-            F.pmod(F.xxhash64("seed_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
-        )
+        for r in changes.select(_bucket(buckets))
         .distinct()
         .collect()
     ]
     if not touched:
         return changes
-    rows = cut_lineage(_with_bucket(new_lists).filter(F.col("bucket").isin(touched)))
+    rows = cut_lineage(_with_bucket(new_lists, buckets).filter(F.col("bucket").isin(touched)))
     filled = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
     if filled != set(touched):
         # A bucket lost all its lists; dynamic overwrite cannot empty a
         # bucket, so the whole table is written again.
-        everything = cut_lineage(_with_bucket(new_lists))
+        everything = cut_lineage(_with_bucket(new_lists, buckets))
         everything.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        record_buckets(spark, path, buckets)
         return changes
     (
         rows.write.mode("overwrite")

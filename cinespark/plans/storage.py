@@ -64,3 +64,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# A table kept in id buckets has at least MIN_BUCKETS of them and about
+# ROWS_PER_BUCKET rows in each, so rewriting the buckets a change touches
+# costs a bounded amount per bucket however large the table grows. The count
+# is fixed when the table is written whole and kept inside its folder in
+# ``_layout``, which reads of the table skip (Spark ignores names starting
+# with an underscore).
+MIN_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows."""
+    return max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
+def record_buckets(spark: SparkSession, table: str, buckets: int) -> None:
+    """Keep the bucket count with the table at ``table``."""
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
+        f"{table}/_layout"
+    )
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """The bucket count kept with the table at ``table``."""
+    return spark.read.parquet(f"{table}/_layout").first()["buckets"]

@@ -193,7 +193,7 @@ def test_fan_out_fails_when_a_sink_fails(spark, small, scratch, message_files):
 
 
 def test_keyed_buckets_grow_with_the_table():
-    from cinespark.streaming.upsert import MIN_BUCKETS, ROWS_PER_BUCKET, bucket_count
+    from cinespark.plans.storage import MIN_BUCKETS, ROWS_PER_BUCKET, bucket_count
 
     assert bucket_count(0) == MIN_BUCKETS
     assert bucket_count(MIN_BUCKETS * ROWS_PER_BUCKET) == MIN_BUCKETS
