@@ -307,8 +307,14 @@ def recommend_distinct_titles(spark, base, title: str | None = None) -> DataFram
 
 
 def recommend_all_movies(spark, base, out: str | None = None) -> DataFrame:
+    """Store every movie's list as a serving table keyed by ``seed_id``.
+
+    Each file is sorted by seed and rank, so Parquet's row-group statistics
+    let a lookup of one seed skip the row groups that cannot hold it."""
     lists = R.recommend_all(T.read_catalog(spark, base))
-    return write_table(lists, _out(spark, "recommend_all_movies", out))
+    return write_table(
+        lists.sortWithinPartitions("seed_id", "rank"), _out(spark, "recommend_all_movies", out)
+    )
 
 
 def candidate_counts(spark, base) -> DataFrame:
