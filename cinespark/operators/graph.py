@@ -56,10 +56,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     each node also jumps to its label's label, which cuts long paths short.
     Labels only decrease and are always ids of the same component, so when
     a round changes nothing each component carries its smallest id."""
+    ends = (
+        nodes.select("node")
+        .unionByName(edges.select(F.col("src").alias("node")))
+        .unionByName(edges.select(F.col("dst").alias("node")))
+    )
     links = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+        .unionByName(ends.select(F.col("node").alias("src"), F.col("node").alias("dst")))
         .distinct()
     )
     # Links are stored once, hash partitioned by the end that meets the
@@ -69,10 +74,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     links = cut_lineage(links).repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     for round_no in range(max_rounds):
+        # The self-link also brings each node's label from the last round,
+        # so the round's changes are counted without joining the old labels.
         hooked = (
             links.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("label"))
+            .agg(
+                F.min("label").alias("label"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("_old"),
+            )
         )
         hooked = _keep(hooked, round_no, None)
         if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
@@ -80,16 +90,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             target = hooked.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
             hooked = cut_lineage(
                 hooked.join(target, "label", "left").select(
-                    "node", F.least("label", F.coalesce("_jump", "label")).alias("label")
+                    "node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old"
                 )
             )
-        changed = (
-            hooked.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .count()
-        )
+        changed = hooked.filter(~F.col("label").eqNullSafe(F.col("_old"))).count()
         labels.unpersist()
-        labels = hooked
+        labels = hooked.select("node", "label")
         if changed == 0:
             break
     else:

@@ -89,3 +89,10 @@ def test_rank_matches_a_linear_solve_on_random_graphs(spark):
         assert abs(sum(got.values()) - 1.0) < 1e-9
         for v in nodes:
             assert abs(got[v] - expected[v]) < 1e-9
+
+
+def test_components_settle_when_links_reach_beyond_the_nodes(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node bigint")
+    edges = spark.createDataFrame([(2, 9), (9, 1)], "src bigint, dst bigint")
+    got = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert {v: got[v] for v in (1, 2, 3)} == {1: 1, 2: 1, 3: 3}
