@@ -671,10 +671,8 @@ def recommend_in_rounds(
 
     The result equals :func:`recommend`; work grows with the rows needed
     rather than with all qualifying pairs."""
-    if rules.min_match != 2 or rules.use_collection:
-        return recommend(catalog, seed_rows, rules, key)
     rows = catalog.count()
-    if rows < ROUNDS_MIN_CANDIDATES:
+    if rules.min_match != 2 or rules.use_collection or rows < ROUNDS_MIN_CANDIDATES:
         return recommend(catalog, seed_rows, rules, key, catalog_rows=rows)
     k = rules.k
     code = genre_code(catalog)
