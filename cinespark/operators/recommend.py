@@ -370,8 +370,10 @@ def scored_pairs(
     small_seeds: bool = False,
     cell_limit: int | None = None,
     code: list[str] | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """All qualifying (seed, candidate row) pairs with their score.
+    """All qualifying (seed, candidate row) pairs with their score, plus the
+    candidate columns named in ``carry``.
 
     ``seeds`` and ``candidates`` come from :func:`seed_features` and
     :func:`candidate_features`. Set ``small_seeds`` only after counting at
@@ -426,7 +428,9 @@ def scored_pairs(
         for name in later:
             points = points + clause(name, rules, masked).cast("long")
         parts.append(
-            joined.filter(cond).select("seed_key", "seed_id", "id", "title", points.alias("score"))
+            joined.filter(cond).select(
+                "seed_key", "seed_id", "id", "title", points.alias("score"), *carry
+            )
         )
     out = parts[0]
     for p in parts[1:]:
@@ -742,12 +746,23 @@ def approx_recommend_all(
 
 
 def candidate_counts(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """How many candidate rows qualify for each movie id before the cut."""
+    """How many candidate rows qualify for each movie id before the cut.
+
+    Identical candidate rows qualify together, so they are first collapsed
+    into one row with their number (an aggregation combined in each task
+    before the shuffle) and the pairs add those numbers up. A row repeated
+    in a third of the catalogue then forms one pair per seed, not millions."""
     code = genre_code(catalog)
+    rows = catalog.count()
     seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
-    cands = candidate_features(catalog, code, catalog.count())
-    pairs = scored_pairs(seeds, cands, rules, code=code)
-    counts = pairs.groupBy("seed_key").agg(F.count("*").alias("candidates"))
+    cands = candidate_features(catalog, code)
+    weighted = cands.groupBy(*cands.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    if rows < SPREAD_MAX_ROWS:
+        weighted = weighted.repartition(
+            int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        )
+    pairs = scored_pairs(seeds, weighted, rules, code=code, carry=("_rows",))
+    counts = pairs.groupBy("seed_key").agg(F.sum("_rows").alias("candidates"))
     return (
         seeds.select("seed_key", "seed_id")
         .join(counts, "seed_key", "left")

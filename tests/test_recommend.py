@@ -137,8 +137,10 @@ def test_all_movies_equal_brute_force(spark, request, scratch, monkeypatch, whic
             == expected[cols].fillna(-1).astype("int64").values).all()
 
 
-def test_candidate_counts_match_pairs(spark, tiny):
-    cat = read_catalog(spark, tiny)
+@pytest.mark.parametrize("tables", ["tiny", "odd"])
+def test_candidate_counts_match_pairs(spark, tables, request):
+    # The odd tables repeat rows, which the counts must include.
+    cat = read_catalog(spark, request.getfixturevalue(tables))
     counts = {r["seed_id"]: r["candidates"] for r in R.candidate_counts(cat).collect()}
     seeds = R.seed_features(R.unique_movies(cat))
     pairs = R.scored_pairs(seeds, R.candidate_features(cat))
