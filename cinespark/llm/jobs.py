@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinespark.llm import bpe, exact_dedup, mixing, quality, topk, toxicity
+from cinespark.llm import bpe, exact_dedup, mixing, near_dedup, private_data, quality, repeated_passages, topk, toxicity, warc
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -46,3 +46,23 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     return toxicity.score_toxicity(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_dedup.near_duplicates(_table(spark, base, "documents"))
+
+
+def private_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Places of personal data, and of words that give it away, in every document."""
+    return private_data.span_digests(private_data.find_private_data(_table(spark, base, "documents")))
+
+
+def derived_records(spark: SparkSession, base: str) -> DataFrame:
+    """Metadata and plain-text records of every archived page."""
+    return warc.derive(_table(spark, base, "pages"), date="2026-06-30T00:00:00Z")
+
+
+def passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    return repeated_passages.kept_digests(repeated_passages.remove_repeats(_table(spark, base, "documents")))

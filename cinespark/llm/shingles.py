@@ -7,8 +7,27 @@ import numpy as np
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SPACE = np.zeros(256, np.int8)
+_SPACE[[32, 9, 10, 11, 12, 13]] = 1
+
+#: An odd number and its inverse modulo 2**64.
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 2**64)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+_POWERS = {base: _powers(base, 1 << 17) for base in (_STEP, _BACK)}
+
+
+def _powers_of(base: int, count: int) -> np.ndarray:
+    """The first powers of an odd number; those of very long texts are not kept."""
+    known = _POWERS[base]
+    return known[:count] if count <= len(known) else _powers(base, count)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,18 +44,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, a maximal run without ASCII white space.
 
-    Each byte is multiplied by a random number for its place in the word.
+    A word's hash is a polynomial in its bytes, taken from running sums over
+    the whole text and moved to the word's start.
     """
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    inside = np.flatnonzero(~_SPACE[data])
-    if not len(inside):
+    if not len(data):
         return np.zeros(0, np.uint64)
-    starts = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
-    place = np.arange(len(inside)) - np.repeat(starts, np.diff(starts, append=len(inside)))
-    factor = _PLACE[place & 255]
-    if place.max() > 255:
-        factor = factor * (2 * (place >> 8) + 1).astype(np.uint64)
-    return mix(np.add.reduceat(_BYTE[data[inside]] * factor, starts))
+    borders = np.flatnonzero(np.diff(_SPACE.take(data), prepend=1, append=1))
+    starts, ends = borders[::2], borders[1::2]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE.take(data) * _powers_of(_STEP, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers_of(_BACK, len(data))[starts])
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
