@@ -25,6 +25,9 @@ from cinespark.plans.storage import cut_lineage
 #: Digests in a segment of the index, on average.
 SEGMENT_DIGESTS = 64
 
+#: A prime near 2**32; multiples of a digest's words are taken modulo it.
+PRIME = 4_294_967_291
+
 
 def text_digest(text_col: str = "text") -> Column:
     """SHA-256 of the text in UTF-8, as lowercase hex; a null text counts as empty."""
@@ -46,7 +49,7 @@ def displace(words: list[list[int]]) -> tuple[int, list[int], list[int]]:
     for salt in itertools.count():
         members: list[list[tuple[int, int, int]]] = [[] for _ in range(buckets)]
         for key, (a, b, c) in enumerate(words):
-            members[a % buckets].append((key, (b + salt * c) % n, (c + salt * a) % n))
+            members[a % buckets].append((key, b * (salt + 1) % PRIME % n, c * (salt + 1) % PRIME % n))
         shifts, slots, taken = [0] * buckets, [-1] * n, [False] * n
         for bucket in sorted(range(buckets), key=lambda i: -len(members[i])):
             for shift in range(n * n):
@@ -118,9 +121,9 @@ def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     segments = first["segments"] if first else 1
     digest = F.col("text_sha256")
     a, b, c = (_word(digest, i) for i in (1, 2, 3))
-    n, salt = F.size("slots"), F.col("salt")
+    n, factor = F.size("slots"), F.col("salt") + 1
     shift = F.element_at("shifts", (a % F.size("shifts") + 1).cast("int"))
-    place = ((b + salt * c) % n + F.floor(shift / n) * ((c + salt * a) % n) + shift) % n
+    place = (b * factor % PRIME % n + F.floor(shift / n) * (c * factor % PRIME % n) + shift) % n
     entry = F.element_at("slots", (place + 1).cast("int"))
     keyed = rows.withColumn("segment", _word(digest, 0) % segments)
     return (

@@ -25,7 +25,7 @@ SHARE = 1.5
 MOST_PASSES = 2
 
 #: Documents in one range of the random order, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4_000
 
 
 def word_count(text: Column) -> Column:

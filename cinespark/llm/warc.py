@@ -13,6 +13,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 CRLF = "\r\n"
 
@@ -24,7 +25,7 @@ TITLE = r"(?is)<title\b[^>]*+>(.*?)</title\s*+>"
 LINK = r"(?i)<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]++)"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def unescape(texts: pd.Series) -> pd.Series:
     """Replace character references by their characters."""
     return texts.map(html.unescape, na_action="ignore")
