@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words a worker remembers at most; it then starts afresh. Words above the
 #: length are encoded each time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
 
 #: The vocabulary file read when none is named.
