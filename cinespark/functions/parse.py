@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from cinespark import schema as S
 
 CORRUPT = "_corrupt_record"
 
-# Quoted "NaN" or "Infinity" would otherwise be accepted for a number field.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# Quoted "NaN" or "Infinity" would otherwise be accepted for a number field,
+# and strings in single quotes for JSON.
+_JSON_OPTIONS = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "mode": "PERMISSIVE",
+}
 
 _MOVIE_WITH_CORRUPT = StructType(list(S.MOVIE.fields) + [StructField(CORRUPT, StringType())])
 
@@ -25,15 +30,26 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _enclosed(text: Column) -> Column:
+    """The text as the value ``v`` of an object that ends with ``"end":true``.
+
+    The parser stops after the first complete value, so text behind it would
+    go unseen; inside this object everything has to parse up to the end.
+    """
+    return F.concat(F.lit('{"v":'), text, F.lit(',"end":true}'))
+
+
 def parse_movie(text: Column) -> Column:
     """Parse JSON text into the 25-field movie struct.
 
     Unknown keys are ignored and missing keys give null. A field whose JSON
     kind its type cannot take is null while the other fields stay. Text that
-    is not a JSON object gives a struct of nulls; null or empty text gives a
-    null struct, whose fields read as null too.
+    is not one JSON object from start to end, and null or empty text, gives a
+    null struct, whose fields read as null.
     """
-    return F.from_json(text, S.MOVIE, _JSON_OPTIONS)
+    enclosed = StructType([StructField("v", S.MOVIE), StructField("end", BooleanType())])
+    parsed = F.from_json(F.when(is_json_object(text), _enclosed(text)), enclosed, _JSON_OPTIONS)
+    return parsed.getField("v")
 
 
 def parse_movie_checked(text: Column) -> Column:
@@ -45,8 +61,17 @@ def parse_movie_checked(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is valid JSON whose top level is an object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when ``text`` is one JSON object from start to end.
+
+    The keys of the enclosing object show that nothing follows the value or
+    closes the enclosing object early; the strict parse refuses single quotes
+    and raw control characters.
+    """
+    whole = _enclosed(text)
+    keys = F.json_object_keys(whole) == F.array(F.lit("v"), F.lit("end"))
+    strict = F.from_json(whole, "v string, end boolean", _JSON_OPTIONS)
+    is_object = F.json_object_keys(text).isNotNull()
+    return F.coalesce(is_object & keys & strict.getField("end"), F.lit(False))
 
 
 def collection_columns(movie: Column) -> list[Column]:

@@ -332,10 +332,10 @@ def most_recommended(spark, base) -> DataFrame:
 # sink read back. A run folder holds the sinks and the checkpoints.
 
 
-def _finish(spark, queries, timeout: float | None = 1800) -> None:
+def _finish(spark, queries) -> None:
     from cinespark.streaming.runner import await_all
 
-    await_all(spark, queries if isinstance(queries, list) else [queries], timeout)
+    await_all(spark, queries if isinstance(queries, list) else [queries])
 
 
 def ingest_movie_stream(spark, base, out: str | None = None) -> DataFrame:
@@ -360,7 +360,7 @@ def fan_out_ingest(spark, base, out: str | None = None) -> DataFrame:
 
     path = _out(spark, "fan_out_ingest", out)
     stream = read_message_stream(spark, base, "movie_messages.parquet")
-    fan_out(spark, stream, f"{path}/catalog", f"{path}/checkpoint", once=True, timeout=1800)
+    fan_out(spark, stream, f"{path}/catalog", f"{path}/checkpoint", once=True)
     return spark.read.schema(_catalog_schema()).parquet(f"{path}/catalog")
 
 

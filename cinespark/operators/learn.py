@@ -69,7 +69,7 @@ def rating_feature_stages() -> list:
         Imputer(inputCols=_NUMERIC, outputCols=[f"{c}_f" for c in _NUMERIC], strategy="median"),
         StringIndexer(inputCol="language", outputCol="language_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="language_ix", outputCol="language_vec", handleInvalid="keep"),
-        CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True, minDF=5.0),
+        CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True, minDF=1.0),
         VectorAssembler(
             inputCols=[f"{c}_f" for c in _NUMERIC] + ["language_vec", "genre_vec", "adult"],
             outputCol="features",
@@ -158,7 +158,7 @@ class GenreModel:
     labels_per_movie: int
 
 
-def fit_genre_counts(docs: DataFrame, labels: DataFrame, smoothing: float = 1.0, min_support: int = 10):
+def fit_genre_counts(docs: DataFrame, labels: DataFrame, smoothing: float = 1.0, min_support: int = 1):
     """Word counts per genre from ``docs`` (id, token, tf) and ``labels``
     (id, genre). Returns (genres, evidence) tables."""
     n_docs = labels.select("id").distinct().count()

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinespark.functions import columns as X
-from cinespark.functions.parse import CORRUPT, messages_to_catalog, parse_movie_checked
+from cinespark.functions.parse import (
+    CORRUPT,
+    is_json_object,
+    messages_to_catalog,
+    parse_movie,
+    parse_movie_checked,
+)
 from cinespark.operators.cards import catalog_documents, parse_documents
 from cinespark.operators.messages import quarantine_bad_messages, typed_movies
 
@@ -153,3 +159,24 @@ def test_encode_then_parse_round_trips(spark):
     assert [bytes(r["key"]) for r in messages.orderBy("key").collect()] == [b"1", b"2"]
     back = messages.select(parse_movie(F.col("value").cast("string")).alias("m")).select("m.*")
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(movies.collect(), key=lambda r: r["id"])
+
+
+def test_only_whole_json_objects_are_parsed(spark):
+    # Made-up bodies: the first two are JSON objects, the others are not.
+    bodies = [
+        '{"id":1,"title":"a"}',
+        ' {"id":2,"genres":"x"}\n',
+        '{"id":3} xyz',
+        '{"id":4}{"id":5}',
+        "{'id':6}",
+        '{"id":7,"title":"a\tb"}',
+        '{"id":8},"v":{"id":9}',
+        '{"id":10}}',
+        '[{"id":11}]',
+        "12",
+        "",
+        None,
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    found = rows.select("n", is_json_object(F.col("body")), parse_movie(F.col("body")).getField("id")).collect()
+    assert {tuple(row) for row in found} == {(0, True, 1), (1, True, 2), *((n, False, None) for n in range(2, 12))}
