@@ -317,6 +317,15 @@ def recommend_all_movies(spark, base, out: str | None = None) -> DataFrame:
     )
 
 
+def recommendation_cards(spark, base, out: str | None = None) -> DataFrame:
+    """Store every movie's list as the page shows it, keyed by ``seed_id``."""
+    cards = C.recommendation_cards(recommend_all_movies(spark, base), T.read_catalog(spark, base))
+    return write_table(
+        cards.repartition("seed_id").sortWithinPartitions("seed_id", "rank"),
+        _out(spark, "recommendation_cards", out),
+    )
+
+
 def candidate_counts(spark, base) -> DataFrame:
     return R.candidate_counts(T.read_catalog(spark, base))
 
