@@ -36,6 +36,9 @@ BAND_REGISTERS = 4
 #: Documents whose signatures are made at once.
 SIGNED_TOGETHER = 200
 
+#: Ids that are broadcast at most (16 MB); larger sets are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
 #: Documents compared with one central document in one task.
 GROUP_DOCUMENTS = 500
 
@@ -168,6 +171,12 @@ def candidates(signed: DataFrame) -> DataFrame:
     )
 
 
+def for_join(ids: DataFrame) -> DataFrame:
+    """Ids to pick documents by: stored, counted, and broadcast if few, so that texts stay where they are."""
+    stored = cut_lineage(ids)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
+
+
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``center, doc_id`` whose similarity reaches ``SIMILARITY``.
 
@@ -247,7 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = firsts.select("doc_id", "bands").dropDuplicates(["doc_id"])
     pairs = cut_lineage(candidates(firsts))
     involved = pairs.select("doc_id").unionByName(pairs.select(F.col("center").alias("doc_id"))).distinct()
-    texts = cut_lineage(known.join(involved, "doc_id").dropDuplicates(["doc_id"]))
+    texts = cut_lineage(known.join(for_join(involved), "doc_id").dropDuplicates(["doc_id"]))
     found = classes(cut_lineage(verify(pairs, texts))).withColumnRenamed("doc_id", "first_id")
     return (
         signed.select("doc_id", "content")
@@ -261,4 +270,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, with one document of each class: the smallest id."""
     dropped = near_duplicates(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_dropped"))
+    dropped = for_join(dropped)
     return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
