@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude that fixed-point values represent: a billion, so that
-# products with band factors up to 1000 still fit a signed 64-bit integer.
-FIXED_LIMIT = 1e9
 FIXED_ONE = 1_000_000
 
+# Fixed-point values take up to half the range of a 64-bit integer, so that
+# twice a value, and the difference of two, still fit.
+FIXED_LIMIT = 4.6e12
+
 # Exactly yyyy-MM-dd: four-digit year, two-digit month and day.
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -26,7 +27,8 @@ def fixed6(x: Column) -> Column:
 
     Comparing these integers is exact where doubles are not: 0.8 * 12.0 is
     slightly above 9.6 in binary floating point, but 4 * 12000000 equals
-    5 * 9600000. Values beyond +-1e9 or NaN count as unknown (null).
+    5 * 9600000. NaN and values that 64 bits cannot hold (from 4.6e12) count
+    as unknown (null).
     """
     return F.when(
         (F.abs(x) < F.lit(FIXED_LIMIT)) & ~F.isnan(x), F.round(x * F.lit(1e6)).cast("long")

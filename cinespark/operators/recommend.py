@@ -38,7 +38,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -162,29 +162,13 @@ def seed_features(
     )
 
 
-def candidate_features(
-    catalog: DataFrame, code: list[str] | None = None, rows: int | None = None
-) -> DataFrame:
-    """Every catalogue row as a candidate; repeated rows stay repeated.
-
-    Each candidate row meets many seeds, so the tasks forming pairs do far
-    more work than the scan that feeds them, and a small table read as one
-    or two splits would leave most cores idle. Given a catalogue ``rows``
-    count below :data:`SPREAD_MAX_ROWS`, the candidates are dealt round-robin
-    over ``spark.sql.shuffle.partitions`` tasks; larger tables already
-    arrive in many splits and are left as they are."""
-    out = _candidate_columns(catalog, code)
-    if rows is not None and rows < SPREAD_MAX_ROWS:
-        parts = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(parts)
-    return out
-
-
-# Largest catalogue whose candidates are dealt out to every task first.
-SPREAD_MAX_ROWS = 200_000
+def deal_out(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly over ``spark.sql.shuffle.partitions`` tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _candidate_columns(catalog: DataFrame, code: list[str] | None) -> DataFrame:
+def candidate_features(catalog: DataFrame, code: list[str] | None = None) -> DataFrame:
+    """Every catalogue row as a candidate; repeated rows stay repeated."""
     return catalog.select(
         F.col("id"),
         F.col("title"),
@@ -206,10 +190,29 @@ def shares_genre(masked: bool = False) -> Column:
     return F.arrays_overlap(F.col("s_genres"), F.col("c_genres"))
 
 
-def near_popularity(rules: Rules) -> Column:
+def _floor_div(x: Column, width: int) -> Column:
+    """``x / width`` rounded down, exactly; negative values round down too."""
+    w = F.lit(width).cast("long")
+    return F.call_function("div", x - F.pmod(x, w), w)
+
+
+def _scaled_down(x: Column, factor: int, den: int) -> Column:
+    """``x * factor / den`` rounded down, without forming the large product."""
+    return _floor_div(x, den) * factor + _floor_div(F.pmod(x, F.lit(den).cast("long")) * factor, den)
+
+
+def with_popularity_band(seeds: DataFrame, rules: Rules) -> DataFrame:
+    """``seeds`` with the lowest and highest popularity near each, in whole
+    millionths. The band of a negative value is empty."""
     low, high, den = rules.band
-    c, s = F.col("c_pop"), F.col("s_pop")
-    return c.isNotNull() & (c * den >= s * low) & (c * den <= s * high)
+    s_pop = F.col("s_pop")
+    return seeds.withColumns(
+        {"s_pop_low": -_scaled_down(-s_pop, low, den), "s_pop_high": _scaled_down(s_pop, high, den)}
+    )
+
+
+def near_popularity() -> Column:
+    return F.col("c_pop").between(F.col("s_pop_low"), F.col("s_pop_high"))
 
 
 def near_rating(rules: Rules) -> Column:
@@ -228,7 +231,7 @@ def other_title() -> Column:
 
 def clause(name: str, rules: Rules, masked: bool = False) -> Column:
     expr = {
-        POPULARITY: lambda: near_popularity(rules),
+        POPULARITY: near_popularity,
         RATING: lambda: near_rating(rules),
         GENRE: lambda: shares_genre(masked),
         COLLECTION: same_collection,
@@ -258,18 +261,14 @@ def popularity_bucket(c_pop: Column) -> Column:
     return F.when(c_pop > 0, _log_bucket(c_pop)).when(c_pop == 0, F.lit(-1).cast("long"))
 
 
-def popularity_buckets(s_pop: Column, rules: Rules) -> Column:
+def popularity_buckets() -> Column:
     """Every bucket a seed's band can touch. The band's ends are exact whole
     numbers of millionths, and the bucket of a value never decreases as the
     value grows, so the buckets of the two ends bound those of every value in
     between. A band around zero holds only zero; a negative seed's band is
     empty."""
-    low, high, den = rules.band
-    # Integer arithmetic on exact multiples avoids rounding at the ends.
-    first_value = ((s_pop * low + (den - 1)) - F.pmod(s_pop * low + (den - 1), F.lit(den))) / den
-    last_value = ((s_pop * high) - F.pmod(s_pop * high, F.lit(den))) / den
-    first = _log_bucket(F.greatest(first_value, F.lit(1.0)))
-    last = _log_bucket(last_value)
+    s_pop = F.col("s_pop")
+    first, last = _log_bucket(F.greatest("s_pop_low", F.lit(1).cast("long"))), _log_bucket(F.col("s_pop_high"))
     return (
         F.when(s_pop > 0, F.sequence(first, last))
         .when(s_pop == 0, F.array(F.lit(-1).cast("long")))
@@ -277,13 +276,6 @@ def popularity_buckets(s_pop: Column, rules: Rules) -> Column:
     )
 
 
-def _floor_div(x: Column, width: int) -> Column:
-    # x - pmod(x, w) is an exact multiple of w below 2^53, so the division
-    # is exact; this floors negative values correctly, unlike truncation.
-    w = F.lit(width).cast("long")
-    return ((x - F.pmod(x, w)) / w).cast("long")
-
-
 def rating_bucket(c_rate: Column, rules: Rules) -> Column:
     return _floor_div(c_rate, max(rules.rating_width, FIXED_ONE))
 
@@ -333,7 +325,7 @@ def _candidate_keys(
 def _seed_keys_all(seeds: DataFrame, must: tuple[str, ...], rules: Rules) -> DataFrame:
     out = seeds
     if POPULARITY in must:
-        out = out.withColumn("k_pop", F.explode(popularity_buckets(F.col("s_pop"), rules)))
+        out = out.withColumn("k_pop", F.explode(popularity_buckets()))
     if RATING in must:
         out = out.withColumn("k_rate", F.explode(rating_buckets(F.col("s_rate"), rules)))
     if GENRE in must:
@@ -388,6 +380,7 @@ def scored_pairs(
     ``code`` is the genre code both feature tables were built with (masks);
     without it genre lists are compared as arrays."""
     masked = code is not None and "s_gmask" in seeds.columns
+    seeds = with_popularity_band(seeds, rules)
     parts = []
     for must, fail in _branches(rules):
         keys = [_KEY[c] for c in must]
@@ -529,13 +522,11 @@ def recommend(
     rules: Rules = Rules(),
     key: str | None = None,
     one_per_title: bool = False,
-    catalog_rows: int | None = None,
 ) -> DataFrame:
     """Top-k recommendations for each seed row, keyed by ``key``.
 
     Output: ``seed_key`` (when ``key`` is given), ``seed_id, rank, id,
-    title, score``. ``catalog_rows``, when the caller has counted the
-    catalogue, lets a small one spread its candidates over every task."""
+    title, score``."""
     code = genre_code(catalog)
     # Every branch reads the seeds; they are stored once rather than
     # selected again per branch.
@@ -543,7 +534,8 @@ def recommend(
     # Counted on the stored table: the seeds are broadcast only when there
     # are provably few of them.
     small = seeds.count() <= BROADCAST_SEEDS
-    cands = candidate_features(catalog, code, catalog_rows)
+    # Each candidate meets many seeds, so forming pairs outweighs the scan.
+    cands = deal_out(candidate_features(catalog, code))
     pairs = scored_pairs(seeds, cands, rules, small, code=code)
     if one_per_title:
         pairs = distinct_titles(pairs)
@@ -573,7 +565,7 @@ def _one_seed_pairs(catalog: DataFrame, title: str, rules: Rules) -> DataFrame |
         "s_coll": F.lit(seed["s_coll"]).cast("string"),
     }
     cands = candidate_features(catalog).select("*", *[c.alias(n) for n, c in constants.items()])
-    return cands.select(
+    return with_popularity_band(cands, rules).select(
         "seed_key", "seed_id", "id", "title", score(rules).alias("score"), other_title().alias("_other")
     ).filter(F.col("_other") & (F.col("score") >= rules.min_match)).drop("_other")
 
@@ -619,20 +611,17 @@ def unique_movies(catalog: DataFrame) -> DataFrame:
     )
 
 
-# Catalogues with fewer candidate rows than this are answered in one pass of
-# branch joins: forming all their qualifying pairs costs less than the extra
-# jobs of the rounds below.
-ROUNDS_MIN_CANDIDATES = 200_000
-
-# The first id block holds about this many candidates per wanted row; each
-# later block is BLOCK_GROWTH times larger.
-FIRST_BLOCK_PER_ROW = 100
+# Candidates in the first id block per wanted row, by the points searched for;
+# each later block is BLOCK_GROWTH times larger. Three-point candidates are
+# rarer, so their search starts with a larger block.
+FIRST_BLOCK_PER_ROW = {3: 1000, 2: 100}
 BLOCK_GROWTH = 4
 
 
-def _id_blocks(cands: DataFrame, k: int) -> list[Column]:
+def _id_blocks(cands: DataFrame, first: int) -> list[Column]:
     """Conditions on ``id`` cutting the candidates into blocks of rising ids,
-    growing geometrically, with rows without id last (when there are any).
+    growing geometrically from ``first`` rows, with rows without id last
+    (when there are any).
     The bounds come from a bounded quantile sketch of the ids."""
     counts = cands.agg(
         F.count("id").alias("with_id"), F.count(F.lit(1)).alias("rows")
@@ -640,7 +629,7 @@ def _id_blocks(cands: DataFrame, k: int) -> list[Column]:
     total, without_id = counts["with_id"], counts["rows"] - counts["with_id"]
     blocks: list[Column] = []
     if total:
-        share = min(1.0, FIRST_BLOCK_PER_ROW * k / total)
+        share = min(1.0, first / total)
         shares = []
         while share < 1.0:
             shares.append(share)
@@ -664,50 +653,40 @@ def recommend_in_rounds(
     """Top-k lists for many seeds without forming every qualifying pair.
 
     With the three rules and a minimum of two points, a list holds the
-    seed's three-point candidates first, then two-point ones by id. So:
-
-    1. every three-point pair is found by one equi-join on popularity
-       bucket, rating bucket and genre together (these pairs are few);
-    2. only seeds with fewer than k of them need two-point candidates, and
-       only their lowest ids: candidates are taken in blocks of rising id
-       (each block larger than the last), and a seed leaves as soon as it
-       holds enough, because later blocks only hold larger ids.
-
-    The result equals :func:`recommend`; work grows with the rows needed
-    rather than with all qualifying pairs."""
-    rows = catalog.count()
-    if rules.min_match != 2 or rules.use_collection or rows < ROUNDS_MIN_CANDIDATES:
-        return recommend(catalog, seed_rows, rules, key, catalog_rows=rows)
+    seed's three-point candidates first, then two-point ones, each by id. So
+    three-point candidates are searched first, then two-point ones, both in
+    blocks of rising id. A seed leaves as soon as it holds enough, because
+    later blocks only hold larger ids.
+
+    The result equals :func:`recommend`, which answers calls with other
+    rules; work grows with the rows needed rather than with all qualifying
+    pairs."""
+    if rules.min_match != 2 or rules.use_collection:
+        return recommend(catalog, seed_rows, rules, key)
     k = rules.k
     code = genre_code(catalog)
-    seeds = cut_lineage(seed_features(seed_rows, key, code))
-    # A projection of the scan, cheap to read again in every round.
-    cands = candidate_features(catalog, code)
+    open_seeds = cut_lineage(seed_features(seed_rows, key, code).withColumn("_need", F.lit(k).cast("long")))
+    # Stored once and evenly dealt, since every round reads them.
+    cands = cut_lineage(deal_out(candidate_features(catalog, code)))
     cols = ["seed_key", "seed_id", "id", "title", "score"]
-
-    three = Rules(rules.popularity_tolerance, rules.rating_tolerance, 3, False, k)
-    best = cut_lineage(top_matches(scored_pairs(seeds, cands, three, code=code), k).select(*cols))
-    found = best.groupBy("seed_key").agg(F.count(F.lit(1)).alias("_found"))
-    open_seeds = cut_lineage(
-        seeds.join(found, "seed_key", "left")
-        .withColumn("_need", F.lit(k) - F.coalesce(F.col("_found"), F.lit(0)))
-        .filter(F.col("_need") > 0)
-        .drop("_found")
-    )
-    parts = [best]
-    for block in _id_blocks(cands, k):
-        if open_seeds.isEmpty():
-            break
-        pairs = scored_pairs(open_seeds, cands.filter(block), rules, code=code)
-        took = cut_lineage(top_matches(pairs.filter(F.col("score") == 2), k).select(*cols))
-        parts.append(took)
-        got = took.groupBy("seed_key").agg(F.count(F.lit(1)).alias("_got"))
-        open_seeds = cut_lineage(
-            open_seeds.join(got, "seed_key", "left")
-            .withColumn("_need", F.col("_need") - F.coalesce(F.col("_got"), F.lit(0)))
-            .filter(F.col("_need") > 0)
-            .drop("_got")
-        )
+    parts = []
+    for points in (3, 2):
+        level = replace(rules, min_match=points)
+        for block in _id_blocks(cands, FIRST_BLOCK_PER_ROW[points] * k):
+            if open_seeds.isEmpty():
+                break
+            pairs = scored_pairs(open_seeds, cands.filter(block), level, code=code)
+            took = cut_lineage(top_matches(pairs.filter(F.col("score") == points), k).select(*cols))
+            parts.append(took)
+            got = took.groupBy("seed_key").agg(F.count(F.lit(1)).alias("_got"))
+            open_seeds = cut_lineage(
+                open_seeds.join(got, "seed_key", "left")
+                .withColumn("_need", F.col("_need") - F.coalesce(F.col("_got"), F.lit(0)))
+                .filter(F.col("_need") > 0)
+                .drop("_got")
+            )
+    if not parts:  # no seeds or no candidates
+        parts = [scored_pairs(open_seeds, cands, rules, code=code).select(*cols)]
     everything = parts[0]
     for part in parts[1:]:
         everything = everything.unionByName(part)
@@ -736,7 +715,7 @@ def approx_recommend_all(
     without the cut, so every seed with a qualifying candidate is listed."""
     code = genre_code(catalog)
     seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
-    cands = candidate_features(catalog, code, catalog.count())
+    cands = deal_out(candidate_features(catalog, code))
     quick = top_matches(
         scored_pairs(seeds, cands, rules, cell_limit=cell_limit, code=code), rules.k
     )
@@ -753,14 +732,9 @@ def candidate_counts(catalog: DataFrame, rules: Rules = Rules()) -> DataFrame:
     before the shuffle) and the pairs add those numbers up. A row repeated
     in a third of the catalogue then forms one pair per seed, not millions."""
     code = genre_code(catalog)
-    rows = catalog.count()
     seeds = cut_lineage(seed_features(unique_movies(catalog), code=code))
     cands = candidate_features(catalog, code)
-    weighted = cands.groupBy(*cands.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    if rows < SPREAD_MAX_ROWS:
-        weighted = weighted.repartition(
-            int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        )
+    weighted = deal_out(cands.groupBy(*cands.columns).agg(F.count(F.lit(1)).alias("_rows")))
     pairs = scored_pairs(seeds, weighted, rules, code=code, carry=("_rows",))
     counts = pairs.groupBy("seed_key").agg(F.sum("_rows").alias("candidates"))
     return (

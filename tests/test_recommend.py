@@ -81,6 +81,26 @@ def test_multiple_shared_genres_count_once(spark):
     assert got == [(2, 2)]
 
 
+def test_very_large_values_still_compare(spark):
+    rows = [
+        dict(id=1, title="Seed", genres_name=["A"], popularity=2e9, vote_average=5.0),
+        dict(id=2, title="Upper edge", genres_name=["A"], popularity=2.4e9, vote_average=9.0),
+        dict(id=3, title="Above", genres_name=["A"], popularity=2.4e9 + 1, vote_average=9.0),
+        dict(id=4, title="Lower edge", genres_name=["A"], popularity=1.6e9, vote_average=9.0),
+    ]
+    cat = catalog_rows(spark, rows)
+    assert id_scores(R.recommend_for_title(cat, "Seed")) == [(2, 2), (4, 2)]
+    lists = R.recommend_all(cat).where("seed_id = 1")
+    assert id_scores(lists) == [(2, 2), (4, 2)]
+
+
+def test_no_seeds_and_no_candidates(spark):
+    cat = catalog_rows(spark, [dict(id=1, title="Only", popularity=1.0)])
+    none = cat.where("id < 0")
+    assert R.recommend_in_rounds(cat, none).count() == 0
+    assert R.recommend_in_rounds(none, cat).count() == 0
+
+
 # Brute force in DuckDB: every seed against every row, then the top ten.
 BRUTE_FORCE = """
 with s as (
@@ -118,8 +138,7 @@ def test_all_movies_equal_brute_force(spark, request, scratch, monkeypatch, whic
     seeds = spark.read.parquet(f"{scratch}/seeds")
     if plan == "rounds":
         # Small blocks, so that seeds leave over several rounds.
-        monkeypatch.setattr(R, "ROUNDS_MIN_CANDIDATES", 0)
-        monkeypatch.setattr(R, "FIRST_BLOCK_PER_ROW", 5)
+        monkeypatch.setattr(R, "FIRST_BLOCK_PER_ROW", {3: 10, 2: 5})
         got = R.recommend_in_rounds(cat, seeds).toPandas()
     else:
         got = R.recommend(cat, seeds).toPandas()

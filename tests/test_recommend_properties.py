@@ -67,11 +67,11 @@ def test_lists_equal_brute_force(spark, rows):
     seed_df = catalog_rows(spark, seeds)
     expected = {s["id"]: brute_force(rows, s) for s in seeds}
     for plan in ("branches", "rounds"):
-        saved = R.ROUNDS_MIN_CANDIDATES, R.FIRST_BLOCK_PER_ROW
+        saved = R.FIRST_BLOCK_PER_ROW
         try:
             if plan == "rounds":
                 # Tiny blocks, so that seeds leave over several rounds.
-                R.ROUNDS_MIN_CANDIDATES, R.FIRST_BLOCK_PER_ROW = 0, 1
+                R.FIRST_BLOCK_PER_ROW = {3: 1, 2: 1}
                 got_df = R.recommend_in_rounds(cat, seed_df)
             else:
                 got_df = R.recommend(cat, seed_df)
@@ -79,6 +79,6 @@ def test_lists_equal_brute_force(spark, rows):
             for r in got_df.orderBy("seed_id", "rank").collect():
                 got.setdefault(r["seed_id"], []).append((r["id"], r["score"]))
         finally:
-            R.ROUNDS_MIN_CANDIDATES, R.FIRST_BLOCK_PER_ROW = saved
+            R.FIRST_BLOCK_PER_ROW = saved
         for seed_id, want in expected.items():
             assert got.get(seed_id, []) == want, (plan, seed_id)
