@@ -21,15 +21,11 @@ from cinespark.plans.storage import cut_lineage
 CHECKPOINT_EVERY = 10
 
 
-def _keep(df: DataFrame, round_no: int, previous: DataFrame | None) -> DataFrame:
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
     """Keep one iteration's result for the next round."""
     if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-        kept = cut_lineage(df)
-    else:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if previous is not None:
-        previous.unpersist()
-    return kept
+        return cut_lineage(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def movie_nodes(catalog: DataFrame) -> DataFrame:
@@ -73,6 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = cut_lineage(links).repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    kept = None
     for round_no in range(max_rounds):
         # The self-link also brings each node's label from the last round,
         # so the round's changes are counted without joining the old labels.
@@ -84,7 +81,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                 F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("_old"),
             )
         )
-        hooked = _keep(hooked, round_no, None)
+        hooked = _keep(hooked, round_no)
         if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
             # The labels were just stored, so reading them twice is cheap.
             target = hooked.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
@@ -94,8 +91,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                 )
             )
         changed = hooked.filter(~F.col("label").eqNullSafe(F.col("_old"))).count()
-        labels.unpersist()
-        labels = hooked.select("node", "label")
+        # The count filled this round's cache, so the last one can go.
+        if kept is not None:
+            kept.unpersist()
+        kept, labels = hooked, hooked.select("node", "label")
         if changed == 0:
             break
     else:
