@@ -6,11 +6,13 @@ and every register keeps the shingle that arrives first. Two registers agree
 with the probability Jaccard similarity of the documents. The process of a
 document ends as soon as no later arrival can win a register.
 
-Documents that share a band of registers are candidates. Within a band's
-bucket nobody is compared with everybody: each document is compared with the
-bucket's two most central ones, those that share most bands with others.
-Every candidate pair is verified on its shingles, and verified pairs are
-joined into classes.
+Documents that share a band of registers are candidates. Each is compared
+first with the two most central ones of the band's bucket, those that share
+most bands with others. Pairs that are verified on their shingles are joined
+into classes, which settles most buckets. Where a bucket still holds several
+classes, all pairs between them are screened by their signatures. Classes
+that may be alike form families, and within a family every screened pair is
+verified, unless its classes have been joined meanwhile.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinespark.llm.shingles import mix, run_hashes, word_hashes
@@ -33,13 +35,17 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4
 
+#: Registers in which two documents agree at least to be verified. A pair of
+#: similarity 0.8 agrees in fewer with probability 0.0000001.
+AGREEING = 44
+
 #: Documents whose signatures are made at once.
 SIGNED_TOGETHER = 200
 
 #: Ids that are broadcast at most (16 MB); larger sets are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
-#: Documents compared with one central document in one task.
+#: Documents compared with one central document, or with each other, in one task.
 GROUP_DOCUMENTS = 500
 
 
@@ -126,34 +132,43 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def bands(docs: DataFrame) -> DataFrame:
-    """``doc_id, content, bands`` of ``doc_id, text``; ``content`` identifies the sequence of words."""
+    """``doc_id, content, bands, signature`` of ``doc_id, text``.
+
+    ``content`` identifies the sequence of words; ``signature`` has the last
+    byte of each register.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for start in range(0, len(whole), SIGNED_TOGETHER):
                 batch = whole.iloc[start : start + SIGNED_TOGETHER]
                 hashed = [word_hashes(text) for text in batch["text"]]
+                winners = signatures([shingles_of(words) for words in hashed])
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"],
                         "content": [content_key(words) for words in hashed],
-                        "bands": list(band_hashes(signatures([shingles_of(words) for words in hashed]))),
+                        "bands": list(band_hashes(winners)),
+                        "signature": [row.tobytes() for row in winners.astype(np.uint8)],
                     }
                 )
 
-    return docs.mapInPandas(sign, "doc_id long, content string, bands array<long>")
+    return docs.mapInPandas(sign, "doc_id long, content string, bands array<long>, signature binary")
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``center, doc_id`` of documents that share a band, from ``doc_id, bands``.
-
-    A document is paired with the two most central ones in each of its
-    buckets. Buckets are summed before the shuffle, so one that holds a third
-    of all documents costs one row per task.
-    """
+def buckets(signed: DataFrame) -> DataFrame:
+    """``band, doc_id, size`` of the bands that several documents share, from ``doc_id, bands``."""
     members = signed.select("doc_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(members.join(sizes, "band"))
+    return members.join(sizes, "band")
+
+
+def candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``center, doc_id``: each document with the two most central ones in each of its buckets.
+
+    Buckets are summed before the shuffle, so one that holds a third of all
+    documents costs one row per task.
+    """
     central = shared.groupBy("doc_id").agg(F.sum("size").alias("links"))
     ranked = shared.join(central, "doc_id").select("band", "doc_id", F.struct("links", (-F.col("doc_id")).alias("id")).alias("rank"))
     first = ranked.groupBy("band").agg(F.max("rank").alias("first"))
@@ -240,6 +255,98 @@ def classes(pairs: DataFrame) -> DataFrame:
             return labels
 
 
+def links_between(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs ``center, doc_id`` of classes that have members alike in the same group.
+
+    ``members`` has ``key``, the group, ``doc_id`` and ``class_id``.
+    ``contents`` has ``doc_id``, ``signature`` and perhaps ``text``; without
+    texts, documents are alike if their signatures may belong to a pair that
+    reaches ``SIMILARITY``. Members outside a group's largest class are
+    compared with all members. Both sides are split, so that large groups
+    spread over tasks. Links that follow from others are left out.
+    """
+    counts = members.groupBy("key", "class_id").agg(F.count("*").alias("count"))
+    largest = F.max(F.struct("count", "class_id"))
+    groups = counts.groupBy("key").agg(F.sum("count").alias("size"), largest.alias("largest")).where("size > largest.count")
+    placed = cut_lineage(
+        members.join(groups, "key")
+        .withColumn("parts", F.ceil((F.col("size") - F.col("largest.count")) / GROUP_DOCUMENTS))
+        .withColumn("chunks", F.ceil(F.col("size") / GROUP_DOCUMENTS))
+    )
+    place = F.xxhash64("doc_id")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    columns = ["key", "doc_id", "class_id"]
+    centers = placed.where("class_id != largest.class_id").select(
+        *columns, F.pmod(place, "parts").alias("part"), every("chunks").alias("chunk"), F.lit(False).alias("other")
+    )
+    others = placed.select(*columns, every("parts").alias("part"), F.pmod(place, "chunks").alias("chunk"), F.lit(True).alias("other"))
+    blocks = (
+        centers.unionByName(others)
+        .join(contents, "doc_id")
+        .repartition("key", "part", "chunk")
+        .sortWithinPartitions("key", "part", "chunk", "other")
+    )
+    verified = "text" in contents.columns
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, ids, signed, sets, joined = None, [], [], [], {}
+
+        def joined_class(class_id: int) -> int:
+            while class_id in joined:
+                class_id = joined[class_id]
+            return class_id
+
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                if block != (row.key, row.part, row.chunk):
+                    block, ids, signed, sets, joined = (row.key, row.part, row.chunk), [], [], [], {}
+                signature = np.frombuffer(row.signature, np.uint8)
+                if not row.other:
+                    ids.append(row.class_id)
+                    signed.append(signature)
+                    sets.append(shingles_of(word_hashes(row.text)) if verified else None)
+                    continue
+                if not ids:
+                    continue
+                if isinstance(signed, list):
+                    signed = np.stack(signed)
+                shingles = None
+                for i in np.flatnonzero(np.count_nonzero(signed == signature, axis=1) >= AGREEING):
+                    a, b = joined_class(ids[i]), joined_class(row.class_id)
+                    if a == b:
+                        continue
+                    if verified:
+                        shingles = shingles or shingles_of(word_hashes(row.text))
+                        if similarity(sets[i], shingles) < SIMILARITY:
+                            continue
+                    joined[a] = b
+                    found.append((a, b))
+            yield pd.DataFrame(found, columns=["center", "doc_id"])
+
+    return blocks.mapInPandas(compare, "center long, doc_id long")
+
+
+def joined_classes(shared: DataFrame, settled: DataFrame, contents: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` of all documents in shared buckets, after comparing what the centers left apart.
+
+    ``settled`` has the classes found so far. In buckets of up to three
+    documents the two centers have met everybody.
+    """
+    labelled = cut_lineage(
+        shared.select("doc_id").distinct().join(settled, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    )
+    open_buckets = shared.where("size > 3").select("doc_id", F.col("band").alias("key")).join(labelled, "doc_id")
+    families = classes(cut_lineage(links_between(open_buckets, contents.select("doc_id", "signature"))))
+    families = families.select(F.col("class_id").alias("key"), F.col("doc_id").alias("class_id"))
+    joined = classes(cut_lineage(links_between(labelled.join(families, "class_id"), contents)))
+    joined = joined.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("joined"))
+    return labelled.join(joined, "class_id", "left").select("doc_id", F.coalesce("joined", "class_id").alias("class_id"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near-duplicates of every document.
 
@@ -253,11 +360,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = cut_lineage(bands(known))
     contents = signed.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     firsts = signed.join(contents, (signed["content"] == contents["content"]) & (signed["doc_id"] == contents["first_id"]))
-    firsts = firsts.select("doc_id", "bands").dropDuplicates(["doc_id"])
-    pairs = cut_lineage(candidates(firsts))
+    firsts = firsts.select("doc_id", "bands", "signature").dropDuplicates(["doc_id"])
+    shared = cut_lineage(buckets(firsts))
+    pairs = cut_lineage(candidates(shared))
     involved = pairs.select("doc_id").unionByName(pairs.select(F.col("center").alias("doc_id"))).distinct()
-    texts = cut_lineage(known.join(for_join(involved), "doc_id").dropDuplicates(["doc_id"]))
-    found = classes(cut_lineage(verify(pairs, texts))).withColumnRenamed("doc_id", "first_id")
+    texts = known.join(for_join(involved), "doc_id").dropDuplicates(["doc_id"])
+    texts = cut_lineage(texts.join(firsts.select("doc_id", "signature"), "doc_id"))
+    settled = classes(cut_lineage(verify(pairs, texts.select("doc_id", "text"))))
+    found = joined_classes(shared, settled, texts).withColumnRenamed("doc_id", "first_id")
     return (
         signed.select("doc_id", "content")
         .join(contents, "content")

@@ -168,6 +168,24 @@ def test_near_duplicates_find_edited_copies(spark, odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_one_template_are_told_apart(spark):
+    # Made-up pages of one template: alike in pairs, while pages of different pairs are less alike than a class asks for.
+    chance = random.Random(8)
+    template = [f"t{i}" for i in range(420)]
+    rows = []
+    for pair in range(60):
+        own = [f"p{pair}w{i}" for i in range(12)]
+        for copy in range(2):
+            edited = [f"c{copy}p{pair}w{i}" for i in range(42)]
+            rows.append((len(rows), " ".join(template + own + edited)))
+    chance.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: row["class_id"] for row in near_dedup.near_duplicates(docs).collect()}
+    sets = {i: near_dedup.shingles_of(word_hashes(text)) for i, text in rows}
+    assert near_dedup.similarity(sets[0], sets[1]) >= near_dedup.SIMILARITY > near_dedup.similarity(sets[0], sets[2])
+    assert found == {i: i - i % 2 for i, _ in rows}
+
+
 def test_signatures_estimate_probability_jaccard():
     random_numbers = np.random.default_rng(6)
     keys = random_numbers.integers(1, 2**63, 400, dtype=np.uint64)
