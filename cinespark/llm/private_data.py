@@ -1,18 +1,21 @@
 """Personal data in texts, and the words that give it away.
 
 Email addresses, IP addresses, payment cards and phone numbers are found by
-pattern and checked. Each distinct value is a protected entity. A word next
-to it is a risk if it tells which entity is meant: over the whole corpus the
-pointwise mutual information of word and entity is compared with the
-information content of the entity. A word that carries nearly all of it, in
-more than one document, is marked too, to be generalised in the text.
+pattern and checked. Each distinct value is a protected entity. A word in the
+same document is a risk if it tells which entity is meant: over the whole
+corpus the pointwise mutual information of word and entity is compared with
+the information content of the entity. A word that carries nearly all of it
+is marked wherever it stands, also in texts without the entity, to be
+generalised there.
 
 Everything is built from column functions, so texts never leave the JVM.
-Only entities, the words beside them and word counts are shuffled.
+Counts are summed before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +37,14 @@ KINDS = [*PATTERNS, TERM]
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ADDRESS = rf"^{OCTET}(?:\.{OCTET}){{3}}$"
 
-#: Words that may give an entity away, and how many characters around it are searched.
-WORD = r"\p{L}{4,}+"
-REACH = 60
-#: Share of an entity's information that a word must carry, and documents it must do so in.
+#: Words that may give an entity away: whole words of four letters and more,
+#: and shorter ones that may be names, in capitals or a script without them.
+WORD = r"(?<!\p{L})(?:\p{L}{4,}+|[\p{Lu}\p{Lt}\p{Lo}]\p{L}*+)"
+#: Share of an entity's information that a word must carry.
 DISCLOSURE = 0.9
-DOCUMENTS = 2
+
+#: Disclosing words that are broadcast at most; more are joined by a shuffle.
+BROADCAST_TERMS = 500_000
 
 #: Set around matches to find their places; it is replaced where a text holds it.
 MARK = "\u0001"
@@ -47,15 +52,15 @@ MARK = "\u0001"
 SPAN = "struct<start:int,end:int,value:string>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All leftmost non-overlapping matches as an array of (start, end, value), in code points."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """The wanted ones of all leftmost non-overlapping matches as an array of (start, end, value), in code points."""
     marked = F.regexp_replace(F.translate(text, MARK, "�"), F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
     state = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.char_length(part)
         span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"))
-        spans = F.when(state["inside"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(state["inside"] & wanted(part), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.alias("spans"))
 
     return F.aggregate(F.split(marked, MARK), state, step, lambda state: state["spans"])
@@ -95,44 +100,32 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*[data_of_kind(text, kind) for kind in PATTERNS]))
 
 
-def words_beside(text: Column, spans: Column) -> Column:
-    """Words near each span that touch no span, as an array of (entity, term, start, end)."""
-
-    def words_in(start: Column, length: Column, entity: Column) -> Column:
-        return F.transform(
-            matches(F.substring(text, start + 1, length), WORD),
-            lambda word: F.struct(
-                entity.alias("entity"),
-                F.lower(word["value"]).alias("term"),
-                (start + word["start"]).alias("start"),
-                (start + word["end"]).alias("end"),
-            ),
-        )
+def words_outside(text: Column, spans: Column) -> Column:
+    """The distinct words, in lower case, that touch no span."""
+    clean = F.translate(text, MARK, "�")
+    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def beside(span: Column) -> Column:
-        first = F.greatest(span["start"] - REACH, F.lit(0))
-        words = F.concat(
-            words_in(first, span["start"] - first, span["value"]), words_in(span["end"], F.lit(REACH), span["value"])
-        )
-        return F.filter(words, lambda word: ~F.exists(spans, lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"])))
+    def cut(state: Column, span: Column) -> Column:
+        kept = F.substring(clean, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, F.lit(MARK)).alias("out"))
 
-    return F.flatten(F.transform(spans, beside))
+    rest = F.aggregate(spans, state, cut, lambda state: F.concat(state["out"], F.substring(clean, state["at"] + 1, F.char_length(clean))))
+    whole = F.lit(f"(?<!{MARK}){WORD}(?!{MARK})")
+    words = F.regexp_extract_all(F.when(F.size(spans) > 0, rest).otherwise(clean), whole, F.lit(0))
+    return F.array_distinct(F.transform(words, F.lower))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Pairs ``entity, term`` in which the term gives the entity away.
+def disclosing_terms(found: DataFrame) -> DataFrame:
+    """The distinct words ``term`` that give an entity away, from ``spans`` and ``words`` of all documents.
 
-    ``found`` has ``row``, ``spans`` and ``beside``; ``docs`` are all texts.
-    With n documents, of which e hold the entity, t the term and b both side
-    by side, the term's information on the entity is log(n b / (e t)) and the
-    entity's own is log(n / e).
+    With n documents, of which e hold the entity, t the term and b both, the
+    term's information on the entity is log(n b / (e t)) and the entity's own
+    is log(n / e).
     """
-    entities = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    pairs = found.select("row", F.explode("beside").alias("word")).select("row", "word.entity", "word.term").distinct()
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= DOCUMENTS)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(WORD), F.lit(0)))).alias("term"))
-    uses = words.groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs") >= DOCUMENTS)
+    held = found.where(F.size("spans") > 0).select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity"), "words")
+    entities = held.groupBy("entity").agg(F.count("*").alias("entity_docs"))
+    pairs = held.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
+    uses = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     total = found.count()
     information = F.log(total * F.col("both") / (F.col("entity_docs") * F.col("term_docs")))
     return (
@@ -140,10 +133,18 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str = "text")
         .join(uses, "term")
         .where(information >= DISCLOSURE * F.log(total / F.col("entity_docs")))
         .where(F.col("entity_docs") < total)
-        .select("entity", "term")
+        .select("term")
+        .distinct()
     )
 
 
+def places_of(terms: Column, text: Column, spans: Column) -> Column:
+    """Where the terms stand in the text and touch no span, as an array of (start, kind, end)."""
+    words = matches(text, WORD, lambda value: F.array_contains(terms, F.lower(value)))
+    apart = F.filter(words, lambda word: ~F.exists(spans, lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"])))
+    return F.transform(apart, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(TERM)).alias("kind"), s["end"].alias("end")))
+
+
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data and disclosing words of every document.
 
@@ -153,22 +154,18 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     like all others; repeated rows count as documents of their own. Other
     columns take no part.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
     found = cut_lineage(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        .withColumn("spans", personal_data(text))
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), "spans", words_beside(text, F.col("spans")).alias("beside"))
-    )
-    risky = disclosing_terms(found, docs, text_col)
-    added = (
-        found.select("row", F.explode("beside").alias("word"))
-        .select("row", "word.*")
-        .join(risky, ["entity", "term"])
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("start", F.lit(KINDS.index(TERM)).alias("kind"), "end")).alias("terms"))
+        docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        .withColumn("spans", personal_data(F.col("text")))
+        .select("doc_id", F.monotonically_increasing_id().alias("row"), "text", "spans", words_outside(F.col("text"), F.col("spans")).alias("words"))
     )
+    risky = cut_lineage(disclosing_terms(found))
+    if risky.count() <= BROADCAST_TERMS:
+        risky = F.broadcast(risky)
+    added = found.select("row", F.explode("words").alias("term")).join(risky, "term").groupBy("row").agg(F.collect_list("term").alias("terms"))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    everything = F.when(F.col("terms").isNull(), base).otherwise(F.array_sort(F.concat(base, "terms")))
+    marked = F.array_sort(F.concat(base, places_of(F.col("terms"), F.col("text"), F.col("spans"))))
+    everything = F.when(F.col("terms").isNull(), base).otherwise(marked)
     return found.join(added, "row", "left").select(F.col("doc_id").alias(id_col), base.alias("base"), everything.alias("spans"))
 
 

@@ -247,6 +247,19 @@ def test_words_that_name_an_entity_are_marked(spark):
     assert clean[0] == "write to [term] at [email] now" and clean[5] == texts[5]
 
 
+def test_disclosing_words_are_marked_in_every_text(spark):
+    # The people, the addresses and the sentences are made up for the test.
+    far = "and so on " * 30
+    texts = [f"kowalczyk {far}mail@example.org"] * 3 + ["ask kowalczyk again"] + ["Bo wrote from bo@example.net"] + [f"{far}wrote from again"] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = private_data.find_private_data(docs)
+    clean = {row["doc_id"]: row["clean"] for row in docs.join(found, "doc_id").select("doc_id", private_data.sanitise(docs["text"], found["spans"]).alias("clean")).collect()}
+    assert clean[0] == f"[term] {far}[email]"
+    assert clean[3] == "ask [term] again"
+    assert clean[4] == "[term] wrote from [email]"
+    assert clean[5] == texts[5]
+
+
 def labelled(spark, good: list[str], bad: list[str], column: str):
     """Documents of two kinds and labels for all of them."""
     rows = [(i, text, int(text in good)) for i, text in enumerate(good + bad)]
