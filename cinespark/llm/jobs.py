@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinespark.llm import bpe, exact_dedup, mixing, near_dedup, private_data, quality, repeated_passages, topk, toxicity, warc
+from cinespark.llm import (
+    bpe,
+    exact_dedup,
+    line_quality,
+    mixing,
+    near_dedup,
+    private_data,
+    quality,
+    repeated_passages,
+    topk,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -66,3 +78,10 @@ def derived_records(spark: SparkSession, base: str) -> DataFrame:
 def passages_removed(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages that an earlier one holds."""
     return repeated_passages.kept_digests(repeated_passages.remove_repeats(_table(spark, base, "documents")))
+
+
+def line_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of every document, and whether its lines are mostly content."""
+    docs = _table(spark, base, "documents")
+    judged = line_quality.judge(docs, line_quality.train(docs, _table(spark, base, "labels")))
+    return judged.drop("boilerplate")
