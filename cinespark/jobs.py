@@ -20,6 +20,7 @@ from cinespark.operators import messages as M
 from cinespark.operators import recommend as R
 from cinespark.operators import requests as Q
 from cinespark.operators import responses as P
+from cinespark.operators import suggest, visitors
 from cinespark.plans.storage import run_folder, write_table
 from cinespark.sources import tables as T
 
@@ -281,6 +282,18 @@ def approx_distinct_clients(spark, base) -> DataFrame:
     return Q.approx_distinct_clients(T.read_requests(spark, base))
 
 
+def suggest_titles(spark, base) -> DataFrame:
+    return suggest.suggest_titles(T.read_requests(spark, base), T.read_catalog(spark, base))
+
+
+def also_requested(spark, base) -> DataFrame:
+    return visitors.also_requested(T.read_requests(spark, base), T.read_catalog(spark, base))
+
+
+def recommendation_hits(spark, base) -> DataFrame:
+    return visitors.recommendation_hits(T.read_requests(spark, base), T.read_catalog(spark, base))
+
+
 # ------------------------------------------------------------ recommendations
 
 
@@ -368,11 +381,34 @@ def fan_out_ingest(spark, base, out: str | None = None) -> DataFrame:
     from cinespark.streaming.ingest import fan_out_ingest as fan_out
 
     path = _out(spark, "fan_out_ingest", out)
-    stream = read_message_stream(spark, base, "movie_messages.parquet")
+    stream = read_message_stream(spark, base, "movie_messages.parquet", files_per_batch=1)
     fan_out(spark, stream, f"{path}/catalog", f"{path}/checkpoint", once=True)
     return spark.read.schema(_catalog_schema()).parquet(f"{path}/catalog")
 
 
+def poll_to_topic_stream(spark, base, out: str | None = None) -> DataFrame:
+    """Publish the poller's logged responses as they would arrive; return the topic."""
+    from cinespark import schema as S
+    from cinespark.sources.streams import read_file_stream
+    from cinespark.streaming import publish
+
+    path = _out(spark, "poll_to_topic_stream", out)
+    stream = read_file_stream(spark, base, S.RESPONSES, "fetch_responses.parquet")
+    _finish(spark, publish.publish_responses(stream, f"{path}/published", f"{path}/checkpoint", once=True))
+    return publish.read_published(spark, f"{path}/published").select("attempt_id", "movie_id", "key", "value")
+
+
+def search_index_stream(spark, base, out: str | None = None) -> DataFrame:
+    """Feed the topic to a search index, kept as Parquet files, and the console."""
+    from cinespark.sources.streams import read_message_stream
+    from cinespark.streaming.ingest import search_index_stream as feed_index
+
+    path = _out(spark, "search_index_stream", out)
+    stream = read_message_stream(spark, base, "movie_messages.parquet", files_per_batch=1)
+    feed_index(spark, stream, f"{path}/index", f"{path}/checkpoint", once=True)
+    return spark.read.schema("id bigint, doc string").parquet(f"{path}/index")
+
+
 def messages_per_hour_stream(spark, base, out: str | None = None) -> DataFrame:
     from cinespark.sources.streams import read_message_stream
     from cinespark.streaming import counts
