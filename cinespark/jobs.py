@@ -20,7 +20,7 @@ from cinespark.operators import messages as M
 from cinespark.operators import recommend as R
 from cinespark.operators import requests as Q
 from cinespark.operators import responses as P
-from cinespark.operators import suggest, visitors
+from cinespark.operators import serving, suggest, visitors
 from cinespark.plans.storage import run_folder, write_table
 from cinespark.sources import tables as T
 
@@ -347,6 +347,13 @@ def most_recommended(spark, base) -> DataFrame:
     return R.most_recommended(recommend_all_movies(spark, base))
 
 
+def release_serving_tables(spark, base, out: str | None = None) -> DataFrame:
+    """Put the merged catalogue and its serving tables into service together; return their sizes."""
+    root = _out(spark, "release_serving_tables", out)
+    serving.release_serving_tables(T.read_catalog(spark, base), T.read_messages(spark, base), root)
+    return serving.released_rows(spark, root)
+
+
 # ------------------------------------------------------------ streams
 #
 # Each streaming job reads its table as a stream, runs until everything

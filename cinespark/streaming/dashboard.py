@@ -20,13 +20,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from cinespark.functions.columns import distinct_names, release_day
 from cinespark.functions.parse import messages_to_catalog
 from cinespark.operators.insights import _top_rows
-from cinespark.plans.storage import cut_lineage
+from cinespark.plans.releases import Release, in_service
 from cinespark.streaming.runner import overwrite_each_batch, start
 
 
@@ -60,31 +59,23 @@ def _language_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _stored_top(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _merge_top(path: str, value: str, n: int = 10) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function keeping the top ``n`` rows by ``value`` at
-    ``path``, tagged with the last batch merged into it. A replayed batch
-    finds its own tag and changes nothing."""
+    """A foreachBatch function keeping the top ``n`` rows by ``value`` in
+    service at ``path``, tagged with the last batch merged into it. A replayed
+    batch finds its own tag and changes nothing; a batch that fails leaves the
+    former list."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = _stored_top(spark, path)
-        if stored is not None:
-            merged_upto = stored.agg(F.max("merged_batch")).first()[0]
-            if merged_upto is not None and merged_upto >= batch_id:
-                return
+        stored = in_service(spark, path).get("top")
+        if stored is not None and stored["tag"] >= batch_id:
+            return
         candidates = _top_rows(batch, value, n).drop("rank")
         if stored is not None:
-            candidates = candidates.unionByName(stored.select("id", "title", value))
-        top = _top_rows(candidates, value, n).withColumn("merged_batch", F.lit(batch_id))
-        # Stored first: the list is rewritten in place while it is read.
-        cut_lineage(top).write.mode("overwrite").parquet(path)
+            candidates = candidates.unionByName(spark.read.parquet(stored["folder"]).select("id", "title", value))
+        release = Release(spark, path)
+        release.add("top", _top_rows(candidates, value, n))
+        release.put_in_service(tag=batch_id)
 
     return merge
 
@@ -139,9 +130,9 @@ def read_dashboard(spark: SparkSession, out: str) -> dict[str, DataFrame]:
         "language_distribution": languages,
     }
     for name in ("top_popular", "top_voted"):
-        stored = _stored_top(spark, f"{out}/{name}")
+        stored = in_service(spark, f"{out}/{name}").get("top")
         if stored is not None:
-            tables[name] = stored.drop("merged_batch")
+            tables[name] = spark.read.parquet(stored["folder"])
     return tables
 
 
