@@ -28,9 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words a worker remembers at most; it then starts afresh. Words above the
-#: length are encoded each time.
+#: Words, prefixes and pairs of tokens that a worker remembers at most, about
+#: 30 MB together; it then starts afresh. Words above the length are encoded
+#: each time.
 REMEMBERED_WORDS = 250_000
+REMEMBERED_PREFIXES = 20_000
+REMEMBERED_PAIRS = 150_000
 REMEMBERED_LENGTH = 64
 
 #: The vocabulary file read when none is named.
@@ -136,7 +139,7 @@ class Encoder:
         fits, pair = self.fits, (left, right)
         known = fits.get(pair)
         if known is None:
-            if len(fits) >= REMEMBERED_WORDS:
+            if len(fits) >= REMEMBERED_PAIRS:
                 fits.clear()
             known = fits[pair] = self.compatible(left, right)
         return known
@@ -166,7 +169,7 @@ class Encoder:
             if self.fit(last, token):
                 found = token, ids + self.packed[token]
                 break
-        if len(self.prefixes) >= REMEMBERED_WORDS:
+        if len(self.prefixes) >= REMEMBERED_PREFIXES:
             self.prefixes.clear()
         self.prefixes[text] = found
         return found
