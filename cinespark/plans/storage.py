@@ -42,17 +42,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, **options: str) -> DataFrame:
     """Materialise ``df`` reliably so later stages and retries reuse it.
 
     The rows are written once as a Parquet table below the shared folder and
     read back, which ends the plan there. Unlike a cache or a local
     checkpoint, the table survives the loss of the executor that computed
     it; unlike ``DataFrame.checkpoint`` it computes ``df`` only once.
+    ``options`` go to the writer.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/lineage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)
 
 
