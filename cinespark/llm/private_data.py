@@ -43,8 +43,10 @@ WORD = r"(?<!\p{L})(?:\p{L}{4,}+|[\p{Lu}\p{Lt}\p{Lo}]\p{L}*+)"
 #: Share of an entity's information that a word must carry.
 DISCLOSURE = 0.9
 
-#: Disclosing words that are broadcast at most; more are joined by a shuffle.
+#: Disclosing words, and documents that hold some, that are broadcast at most;
+#: more are joined by a shuffle.
 BROADCAST_TERMS = 500_000
+BROADCAST_DOCUMENTS = 500_000
 
 #: Set around matches to find their places; it is replaced where a text holds it.
 MARK = "\u0001"
@@ -115,22 +117,36 @@ def words_outside(text: Column, spans: Column) -> Column:
     return F.array_distinct(F.transform(words, F.lower))
 
 
+def if_few(rows: DataFrame, most: int) -> DataFrame:
+    """The rows stored, and broadcast in joins if there are at most so many."""
+    stored = cut_lineage(rows)
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def disclosing_terms(found: DataFrame) -> DataFrame:
-    """The distinct words ``term`` that give an entity away, from ``spans`` and ``words`` of all documents.
+    """The distinct words ``term`` that give an entity away, from ``row, spans, words`` of all documents.
 
     With n documents, of which e hold the entity, t the term and b both, the
     term's information on the entity is log(n b / (e t)) and the entity's own
-    is log(n / e).
+    is log(n / e). Entities that the same documents hold are counted as one,
+    so a text with many entities costs no more than its words.
     """
-    held = found.where(F.size("spans") > 0).select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity"), "words")
-    entities = held.groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    pairs = held.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
+    values = F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity")
+    held = found.where(F.size("spans") > 0).select("row", values)
+    entities = held.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("holders"))
+    holders = held.join(entities, "entity").select("row", "holders", "entity_docs").distinct()
+    pairs = (
+        found.select("row", "words")
+        .join(if_few(holders, BROADCAST_DOCUMENTS), "row")
+        .select("holders", "entity_docs", F.explode("words").alias("term"))
+        .groupBy("holders", "entity_docs", "term")
+        .agg(F.count("*").alias("both"))
+    )
     uses = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     total = found.count()
     information = F.log(total * F.col("both") / (F.col("entity_docs") * F.col("term_docs")))
     return (
-        pairs.join(entities, "entity")
-        .join(uses, "term")
+        pairs.join(uses, "term")
         .where(information >= DISCLOSURE * F.log(total / F.col("entity_docs")))
         .where(F.col("entity_docs") < total)
         .select("term")
@@ -157,16 +173,15 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = cut_lineage(
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .withColumn("spans", personal_data(F.col("text")))
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), "text", "spans", words_outside(F.col("text"), F.col("spans")).alias("words"))
+        .select("doc_id", F.monotonically_increasing_id().alias("row"), "text", "spans", words_outside(F.col("text"), F.col("spans")).alias("words")),
+        compression="zstd",
     )
-    risky = cut_lineage(disclosing_terms(found))
-    if risky.count() <= BROADCAST_TERMS:
-        risky = F.broadcast(risky)
+    risky = if_few(disclosing_terms(found), BROADCAST_TERMS)
     added = found.select("row", F.explode("words").alias("term")).join(risky, "term").groupBy("row").agg(F.collect_list("term").alias("terms"))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     marked = F.array_sort(F.concat(base, places_of(F.col("terms"), F.col("text"), F.col("spans"))))
     everything = F.when(F.col("terms").isNull(), base).otherwise(marked)
-    return found.join(added, "row", "left").select(F.col("doc_id").alias(id_col), base.alias("base"), everything.alias("spans"))
+    return found.join(if_few(added, BROADCAST_DOCUMENTS), "row", "left").select(F.col("doc_id").alias(id_col), base.alias("base"), everything.alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
