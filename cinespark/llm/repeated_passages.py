@@ -32,8 +32,10 @@ from cinespark.llm.shingles import run_hashes, word_hashes
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 
-#: Bits of the broadcast table (16 MB).
+#: Bits of the broadcast table (16 MB), and 64-bit words in each block of it
+#: that tasks put together.
 TABLE_BITS = 1 << 27
+BLOCK_WORDS = 1 << 12
 
 
 def window_anchors(words: np.ndarray) -> np.ndarray:
@@ -61,17 +63,25 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
     """The bit table of anchors that several documents have, as 64-bit words."""
     anchors = _exploded(docs, lambda text: window_anchors(word_hashes(text)))
     place = F.pmod("hash", F.lit(TABLE_BITS))
-    rows = (
+
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        words = np.zeros(BLOCK_WORDS, np.int64)
+        words[rows["word"].to_numpy() % BLOCK_WORDS] = rows["bits"].to_numpy(np.int64)
+        return pd.DataFrame({"block": [rows["word"].iloc[0] // BLOCK_WORDS], "words": [words.tobytes()]})
+
+    blocks = (
         anchors.groupBy("hash")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
         .groupBy(F.shiftright(place, 6).alias("word"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {TABLE_BITS}) & 63 as int))")).alias("bits"))
-        .toPandas()
+        .groupBy(F.floor(F.col("word") / BLOCK_WORDS))
+        .applyInPandas(block, "block long, words binary")
     )
-    table = np.zeros(TABLE_BITS // 64, np.int64)
-    table[rows["word"].to_numpy(np.intp)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
+    table = np.zeros((TABLE_BITS // 64 // BLOCK_WORDS, BLOCK_WORDS), np.uint64)
+    for row in blocks.toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["words"], np.uint64)
+    return table.ravel()
 
 
 def suspects(words: np.ndarray, table: np.ndarray) -> np.ndarray:
