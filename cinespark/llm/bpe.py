@@ -31,9 +31,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: Words, prefixes and pairs of tokens that a worker remembers at most, about
 #: 30 MB together; it then starts afresh. Words above the length are encoded
 #: each time.
-REMEMBERED_WORDS = 250_000
-REMEMBERED_PREFIXES = 20_000
-REMEMBERED_PAIRS = 150_000
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PREFIXES = 2_000
+REMEMBERED_PAIRS = 100_000
 REMEMBERED_LENGTH = 64
 
 #: The vocabulary file read when none is named.
@@ -235,6 +235,8 @@ def encoder_of(vocabulary: dict) -> Encoder:
     worker = vocabulary["worker"]
     if "encoder" not in worker:
         worker["encoder"] = Encoder(vocabulary)
+        # The encoder has its own tables of tokens.
+        vocabulary["tokens"] = None
     return worker["encoder"]
 
 
