@@ -16,7 +16,7 @@ from cinespark.plans.storage import cut_lineage
 
 
 #: Texts that are handed to Python at a time; they can be long, and Spark's default of 10,000 fills a worker.
-TEXTS_AT_A_TIME = 1_000
+TEXTS_AT_A_TIME = 250
 
 
 def small_batches(stage):
