@@ -18,6 +18,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,15 +40,30 @@ REPORTS = "said says say called calls told wrote quoted sagte sagt nannte dit di
 
 #: Beginnings of words that are tried as stems, by length.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-#: Evidence a term needs, in nats: how much better its uses are explained if it
-#: marks toxic texts than by chance. Each word that shares a stem adds a part of a nat.
-EVIDENCE = 9.0
-WORD_EVIDENCE = 0.5
-#: Independent toxic uses a term needs, words that must share a stem, and the
-#: share of a term's uses that must be toxic.
-TOXIC_USES = 3
-STEM_WORDS = 3
-TOXIC_SHARE = 0.5
+
+
+class Settings(NamedTuple):
+    """What a word or stem must show to count as an insult, and what a score is made from."""
+
+    #: Letters of the shortest stem tried.
+    shortest_stem: int
+    #: How much better a term's uses are explained if it marks toxic texts than by
+    #: chance, in nats. Each word that shares a stem adds ``word_evidence``.
+    evidence: float
+    word_evidence: float
+    #: Independent toxic uses of a term, and words that must share a stem.
+    toxic_uses: int
+    stem_words: int
+    #: Share of a term's uses that must be toxic.
+    toxic_share: float
+    #: Whether the weight per character counts beside the weight.
+    density: bool
+
+
+#: The settings with the smallest loss in ``toxicity_settings.compare_settings``.
+CHOSEN = Settings(
+    shortest_stem=6, evidence=9.0, word_evidence=0.0, toxic_uses=3, stem_words=3, toxic_share=0.5, density=True
+)
 
 #: Factors on an insult's weight, and the weight of a threat.
 ADDRESSED, NEGATED, REPORTED, THREAT = 1.25, 0.5, 0.5, 6.0
@@ -180,7 +196,7 @@ def hash_text(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "replace"))
 
 
-def count_terms(sample: DataFrame) -> pd.DataFrame:
+def count_terms(sample: DataFrame, toxic_uses: int, stem_words: int) -> pd.DataFrame:
     """Uses of each promising term in toxic and clean documents, by half of the sample.
 
     Returns ``term, words`` (distinct words that share it in toxic documents)
@@ -202,8 +218,8 @@ def count_terms(sample: DataFrame) -> pd.DataFrame:
         .mapInPandas(uses, "term string, word string, place long, half long")
         .groupBy("term")
         .agg(*halves, F.count_distinct("word").alias("words"))
-        .where(F.col("toxic_0") + F.col("toxic_1") >= TOXIC_USES)
-        .where(~F.col("term").endswith("*") | (F.col("words") >= STEM_WORDS))
+        .where(F.col("toxic_0") + F.col("toxic_1") >= toxic_uses)
+        .where(~F.col("term").endswith("*") | (F.col("words") >= stem_words))
         .toPandas()
     )
     wanted = sample.sparkSession.sparkContext.broadcast(set(toxic["term"]))
@@ -228,7 +244,9 @@ def count_terms(sample: DataFrame) -> pd.DataFrame:
     return toxic.merge(clean, on="term", how="left").fillna(0)
 
 
-def choose_lexicon(terms: pd.DataFrame, halves: tuple[int, ...], toxic: int, clean: int) -> tuple[dict, dict]:
+def choose_lexicon(
+    terms: pd.DataFrame, halves: tuple[int, ...], toxic: int, clean: int, settings: Settings = CHOSEN
+) -> tuple[dict, dict]:
     """Words and stems that mark toxic documents in the given halves, with their weights.
 
     ``toxic`` and ``clean`` count the documents of the whole sample.
@@ -241,8 +259,9 @@ def choose_lexicon(terms: pd.DataFrame, halves: tuple[int, ...], toxic: int, cle
     stem = terms["term"].str.endswith("*")
     purity = used / (used + misused).clip(lower=1)
     evidence = used * np.log(purity.clip(lower=1e-9) / share) + misused * np.log((1 - purity).clip(lower=1e-9) / (1 - share + 1e-9))
-    evidence += WORD_EVIDENCE * stem * terms["words"] * len(halves) / 2
-    chosen = (used >= TOXIC_USES) & (evidence >= EVIDENCE) & (purity >= TOXIC_SHARE)
+    evidence += settings.word_evidence * stem * terms["words"] * len(halves) / 2
+    chosen = (used >= settings.toxic_uses) & (evidence >= settings.evidence) & (purity >= settings.toxic_share)
+    chosen &= ~stem | ((terms["term"].str.len() > settings.shortest_stem) & (terms["words"] >= settings.stem_words))
     weight = np.log((used + 0.5) / (toxic + 1)) - np.log((misused + 0.5) / (clean + 1))
     weight = weight.clip(lower=0.5)
     return tuple(
@@ -250,9 +269,10 @@ def choose_lexicon(terms: pd.DataFrame, halves: tuple[int, ...], toxic: int, cle
     )
 
 
-def calibrate(x: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+def calibrate(x: np.ndarray, labels: np.ndarray, density: bool = CHOSEN.density) -> tuple[float, ...]:
     """A regularised logistic fit of labels on what ``Grammar.describe`` returns."""
-    start = np.array(START_FIT)
+    used = np.array([1.0, float(density), 1.0])
+    x, start = x * used, np.array(START_FIT) * used
     w = start
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -271,7 +291,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCUMENTS) ->
     sample = cut_lineage(training_sample(docs, labels, "toxic", limit))
     counts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     toxic, clean = counts.get(1.0, 0), counts.get(0.0, 0)
-    terms = count_terms(sample)
+    terms = count_terms(sample, CHOSEN.toxic_uses, CHOSEN.stem_words)
     halves = [Grammar(*choose_lexicon(terms, (1 - half,), toxic, clean)) for half in (0, 1)]
 
     @F.pandas_udf("array<double>")
