@@ -20,7 +20,7 @@ from cinespark.operators import messages as M
 from cinespark.operators import recommend as R
 from cinespark.operators import requests as Q
 from cinespark.operators import responses as P
-from cinespark.operators import serving, suggest, visitors
+from cinespark.operators import history, serving, suggest, visitors
 from cinespark.plans.storage import run_folder, write_table
 from cinespark.sources import tables as T
 
@@ -165,6 +165,11 @@ def catalog_changes(spark, base) -> DataFrame:
     return K.catalog_changes(T.read_catalog(spark, base), T.read_messages(spark, base))
 
 
+def catalog_history(spark, base, out: str | None = None) -> DataFrame:
+    """Store every version of each movie with the time it was valid."""
+    return write_table(history.catalog_history(T.read_messages(spark, base)), _out(spark, "catalog_history", out))
+
+
 def title_index(spark, base, out: str | None = None) -> DataFrame:
     index = K.title_index(T.read_catalog(spark, base))
     return write_table(index, _out(spark, "title_index", out))
@@ -339,6 +344,12 @@ def recommendation_cards(spark, base, out: str | None = None) -> DataFrame:
     )
 
 
+def stale_recommendations(spark, base) -> DataFrame:
+    """Stored lists that name movies which newer messages have changed, or that are gone."""
+    keyed = upsert_catalog(spark, base)
+    return history.stale_recommendations(recommend_all_movies(spark, base), catalog_changes(spark, base), keyed)
+
+
 def candidate_counts(spark, base) -> DataFrame:
     return R.candidate_counts(T.read_catalog(spark, base))
 
