@@ -1,11 +1,12 @@
 """Exact deduplication by lookup in a minimal perfect hash index of known digests.
 
-The index holds the SHA-256 digests that occur more than once. They are dealt
-into small segments by their leading bits. In each segment a minimal perfect
-hash (hash and displace) gives every digest a slot of its own; the slot keeps
-the whole digest and the winner's id. A document finds its segment by a join,
-computes its slot and compares the full digest there. Members are repeats of
-the winner; all others are groups of their own.
+The index holds the SHA-256 digest of every distinct text seen so far. They are
+dealt into small segments by their leading bits. In each segment a minimal
+perfect hash (hash and displace) gives every digest a slot of its own; the slot
+keeps the whole digest and the winner's id. A document finds its segment by a
+join, computes its slot and compares the full digest there. Members are repeats
+of the winner; all others are new and form groups of their own. Stored, the
+index tells which texts of a later batch are known.
 
 Only digests and ids are shuffled, never texts. Copies are counted before the
 shuffle, and a digest that a third of all documents share only makes one join
@@ -65,26 +66,26 @@ def displace(words: list[list[int]]) -> tuple[int, list[int], list[int]]:
             return salt, shifts, slots
 
 
-def build_index(digests: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The index of all digests that occur more than once.
-
-    ``digests`` has the id column and ``text_sha256``. One row per segment:
-    ``segment``, ``segments`` (their number), ``salt``, ``shifts`` and
-    ``slots``, an array of (digest, keep_id, group_size, winner_rows). The
-    winner is the largest id; ``winner_rows`` counts the rows that carry it.
-    """
-    id_type = digests.schema[id_col].dataType.simpleString()
-    repeated = cut_lineage(
+def _groups(digests: DataFrame, id_col: str) -> DataFrame:
+    """``text_sha256, keep_id, group_size, winner_rows`` of every distinct digest."""
+    return (
         digests.groupBy("text_sha256", id_col)
         .agg(F.count("*").alias("rows"))
         .groupBy("text_sha256")
         .agg(F.sum("rows").alias("group_size"), F.max(F.struct(id_col, "rows")).alias("winner"))
-        .where("group_size > 1")
         .select(
             "text_sha256", F.col(f"winner.{id_col}").alias("keep_id"), "group_size", F.col("winner.rows").alias("winner_rows")
         )
     )
-    segments = -(-repeated.count() // SEGMENT_DIGESTS) or 1
+
+
+def _index_of(groups: DataFrame) -> DataFrame:
+    """Deal the groups into segments and give each its slot there."""
+    groups = cut_lineage(groups)
+    id_type = groups.schema["keep_id"].dataType.simpleString()
+    segments = -(-groups.count() // SEGMENT_DIGESTS) or 1
+    # Placing digests is work for the processor; by their few bytes alone they would end up in one task.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("text_sha256")
@@ -106,7 +107,8 @@ def build_index(digests: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     slot = f"struct<digest:string,keep_id:{id_type},group_size:bigint,winner_rows:bigint>"
     return (
-        repeated.withColumn("segment", _word(F.col("text_sha256"), 0) % segments)
+        groups.withColumn("segment", _word(F.col("text_sha256"), 0) % segments)
+        .repartition(tasks, "segment")
         .groupBy("segment")
         .applyInPandas(
             build, f"segment bigint, segments bigint, salt bigint, shifts array<bigint>, slots array<{slot}>"
@@ -114,6 +116,35 @@ def build_index(digests: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
+def build_index(digests: DataFrame, id_col: str = "doc_id", least_rows: int = 1) -> DataFrame:
+    """The index of all distinct digests that at least ``least_rows`` rows have.
+
+    ``digests`` has the id column and ``text_sha256``. One row per segment:
+    ``segment``, ``segments`` (their number), ``salt``, ``shifts`` and
+    ``slots``, an array of (digest, keep_id, group_size, winner_rows). The
+    winner is the largest id; ``winner_rows`` counts the rows that carry it.
+    """
+    return _index_of(_groups(digests, id_col).where(F.col("group_size") >= least_rows))
+
+
+def extend_index(index: DataFrame, digests: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The index after a further batch: new digests are added, known ones keep their winner.
+
+    ``group_size`` then counts the rows of all batches.
+    """
+    known = index.select(F.inline("slots")).select(F.col("digest").alias("text_sha256"), F.struct("*").alias("known"))
+    fresh = _groups(digests, id_col).select("text_sha256", F.struct("*").alias("fresh"))
+    first = F.coalesce("known.group_size", F.lit(0)) > 0
+    return _index_of(
+        known.join(fresh, "text_sha256", "full").select(
+            "text_sha256",
+            F.when(first, F.col("known.keep_id")).otherwise(F.col("fresh.keep_id")).alias("keep_id"),
+            (F.coalesce("known.group_size", F.lit(0)) + F.coalesce("fresh.group_size", F.lit(0))).alias("group_size"),
+            F.coalesce("known.winner_rows", "fresh.winner_rows").alias("winner_rows"),
+        )
+    )
+
+
 def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``member``, the index entry of each row's ``text_sha256`` (null for nonmembers)."""
     index = cut_lineage(index)
@@ -133,7 +164,9 @@ def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", index: DataFrame | None = None
+) -> DataFrame:
     """Group documents of identical text; the largest id of each group stays.
 
     Returns one row per input row: the id, ``keep_id``, ``group_size``,
@@ -141,16 +174,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is smaller than any other. Rows that repeat the id that stays are all
     marked as kept; ``distinct_documents`` keeps one of them. Other columns
     take no part, whatever their names.
+
+    ``index`` holds the texts of earlier batches. A document found there
+    repeats the one kept then, whatever its id, and has the ``group_size``
+    counted then; the others are grouped among themselves.
     """
     digests = docs.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("text_sha256"))
-    found = look_up(digests, build_index(digests))
-    known = F.col("member").isNotNull()
-    keep = F.when(known, F.col("member.keep_id")).otherwise(F.col("doc_id"))
+    if index is None:
+        found = look_up(digests, build_index(digests))
+    else:
+        seen = cut_lineage(look_up(digests, index))
+        new = seen.where("member is null").drop("member")
+        found = seen.where("member is not null").unionByName(look_up(new, build_index(new)))
     return found.select(
         F.col("doc_id").alias(id_col),
-        keep.alias("keep_id"),
-        F.coalesce("member.group_size", F.lit(1)).alias("group_size"),
-        keep.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.col("member.keep_id").alias("keep_id"),
+        F.col("member.group_size").alias("group_size"),
+        F.col("member.keep_id").eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
     )
 
@@ -162,7 +202,8 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col(id_col).alias("_id"),
         text_digest(text_col).alias("text_sha256"),
     )
-    index = build_index(row.select(F.col("_id").alias("doc_id"), "text_sha256"))
+    # Texts that occur once stay anyway, and the small index that is left need not move the texts.
+    index = build_index(row.select(F.col("_id").alias("doc_id"), "text_sha256"), least_rows=2)
     found = look_up(row, index)
     stays = found.where(F.col("member").isNull() | F.col("member.keep_id").eqNullSafe(F.col("_id")))
     single = F.coalesce("member.winner_rows", F.lit(1)) == 1

@@ -46,6 +46,32 @@ def test_exact_duplicates_match_grouping_by_text(odd_docs, odd_texts, no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
+def test_later_batches_are_checked_against_the_index_of_earlier_ones(spark, no_docs):
+    def batch(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    def digests(docs):
+        return docs.select("doc_id", exact_dedup.text_digest().alias("text_sha256"))
+
+    first = batch([(1, "once"), (2, "twice"), (3, "twice"), (None, None)] + [(i, f"filler {i}") for i in range(100, 400)])
+    second = batch([(4, "once"), (9, "twice"), (5, "new"), (6, "new"), (7, ""), (8, "alone"), (3, "twice")])
+    index = exact_dedup.build_index(digests(first))
+    found = exact_dedup.exact_duplicates(second, index=index).drop("text_sha256").collect()
+    assert set(map(tuple, found)) == {
+        (4, 1, 1, False), (9, 3, 2, False), (5, 6, 2, False), (6, 6, 2, True), (7, None, 1, False), (8, 8, 1, True), (3, 3, 2, True)
+    }
+
+    both = exact_dedup.extend_index(index, digests(second))
+    third = batch([(10, "new"), (11, "once"), (12, "twice"), (13, None), (399, "filler 399"), (14, "later")])
+    found = exact_dedup.exact_duplicates(third, index=both).drop("text_sha256").collect()
+    assert set(map(tuple, found)) == {
+        (10, 6, 2, False), (11, 1, 2, False), (12, 3, 4, False), (13, None, 2, False), (399, 399, 1, True), (14, 14, 1, True)
+    }
+    empty = exact_dedup.build_index(digests(no_docs))
+    assert exact_dedup.exact_duplicates(third, index=empty).where("kept").count() == 6
+    assert exact_dedup.exact_duplicates(no_docs, index=both).count() == 0
+
+
 @pytest.mark.parametrize("keys", [1, 2, 3, 7, 64, 150])
 def test_perfect_hash_gives_every_key_its_slot(keys):
     chance = random.Random(keys)
