@@ -20,7 +20,7 @@ from cinespark.operators import messages as M
 from cinespark.operators import recommend as R
 from cinespark.operators import requests as Q
 from cinespark.operators import responses as P
-from cinespark.operators import history, serving, suggest, visitors
+from cinespark.operators import history, refetch, search, serving, suggest, visitors
 from cinespark.plans.storage import run_folder, write_table
 from cinespark.sources import tables as T
 
@@ -115,6 +115,10 @@ def genre_ratings(spark, base) -> DataFrame:
     return I.genre_ratings(T.read_catalog(spark, base))
 
 
+def genre_trends(spark, base) -> DataFrame:
+    return I.genre_trends(T.read_catalog(spark, base))
+
+
 def language_distribution(spark, base) -> DataFrame:
     return I.language_distribution(T.read_catalog(spark, base))
 
@@ -256,6 +260,12 @@ def fetch_outcomes_daily(spark, base) -> DataFrame:
     return P.fetch_outcomes_daily(T.read_responses(spark, base))
 
 
+def refetch_queue(spark, base, out: str | None = None) -> DataFrame:
+    """Store the order in which the poller should fetch stored movies again."""
+    queue = refetch.refetch_queue(T.read_catalog(spark, base), T.read_responses(spark, base), T.read_requests(spark, base))
+    return write_table(queue, _out(spark, "refetch_queue", out))
+
+
 def publish_lag(spark, base) -> DataFrame:
     return P.publish_lag(T.read_responses(spark, base), T.read_messages(spark, base))
 
@@ -291,10 +301,21 @@ def suggest_titles(spark, base) -> DataFrame:
     return suggest.suggest_titles(T.read_requests(spark, base), T.read_catalog(spark, base))
 
 
+def search_movies(spark, base, out: str | None = None) -> DataFrame:
+    """Index the words of all movies, and answer the titles that found no movie with the best text matches."""
+    root, catalog = _out(spark, "search_movies", out), T.read_catalog(spark, base)
+    search.release_index(catalog, root)
+    return search.search(spark, root, Q.unresolved_titles(T.read_requests(spark, base), catalog))
+
+
 def also_requested(spark, base) -> DataFrame:
     return visitors.also_requested(T.read_requests(spark, base), T.read_catalog(spark, base))
 
 
+def visits(spark, base) -> DataFrame:
+    return visitors.visits(T.read_requests(spark, base), T.read_catalog(spark, base))
+
+
 def recommendation_hits(spark, base) -> DataFrame:
     return visitors.recommendation_hits(T.read_requests(spark, base), T.read_catalog(spark, base))
 

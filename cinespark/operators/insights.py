@@ -70,6 +70,18 @@ def genre_ratings(catalog: DataFrame) -> DataFrame:
     )
 
 
+def genre_trends(catalog: DataFrame) -> DataFrame:
+    """``genre, year, movies, avg_rating``: :func:`genre_ratings` by year of release.
+
+    Rows without a valid release date are left out, as are years without movies."""
+    dated = catalog.withColumn("year", F.year(release_day(F.col("release_date"))).cast("long")).where("year is not null")
+    return (
+        dated.select(F.explode(distinct_names(F.col("genres_name"))).alias("genre"), "year", "vote_average")
+        .groupBy("genre", "year")
+        .agg(F.count(F.lit(1)).alias("movies"), F.avg("vote_average").alias("avg_rating"))
+    )
+
+
 def language_distribution(catalog: DataFrame) -> DataFrame:
     """``language, movies, share`` over rows with a language; codes compare
     exactly, and the shares sum to 1."""
@@ -230,6 +242,12 @@ select genre, count(*)::bigint as movies, avg(vote_average) as avg_rating
 from (select unnest({_GENRES}) as genre, vote_average from movie_catalog) group by genre
 """
 
+GENRE_YEARS_SQL = f"""
+select genre, year(d)::bigint as year, count(*)::bigint as movies, avg(vote_average) as avg_rating
+from (select unnest({_GENRES}) as genre, {_VALID_DAY} as d, vote_average from movie_catalog)
+where d is not null group by all
+"""
+
 LANGUAGE_SHARES_SQL = """
 select original_language as language, count(*)::bigint as movies,
   count(*) / sum(count(*)) over () as share

@@ -178,14 +178,14 @@ def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the same results in SQL
 
-_OK = "(status = 200 and coalesce(json_type(try_cast(body as json)) = 'OBJECT', false))"
+OK_SQL = "(status = 200 and coalesce(json_type(try_cast(body as json)) = 'OBJECT', false))"
 
 RETRY_BACKLOG_SQL = f"""
 select movie_id, count(*)::bigint as attempts,
   arg_max(status, (requested_at, attempt_id)) as last_status,
   max(requested_at) as last_attempt_at
 from fetch_responses group by movie_id
-having not bool_or(coalesce({_OK}, false)) and not bool_or(coalesce(status = 404, false))
+having not bool_or(coalesce({OK_SQL}, false)) and not bool_or(coalesce(status = 404, false))
 """
 
 RESUME_POINT_SQL = """
@@ -195,7 +195,7 @@ from fetch_responses
 
 DAILY_OUTCOMES_SQL = f"""
 select cast(timezone('UTC', requested_at) as date) as day, case
-  when {_OK} then 'ok' when status = 200 then 'bad_body' when status = 404 then 'not_found'
+  when {OK_SQL} then 'ok' when status = 200 then 'bad_body' when status = 404 then 'not_found'
   when status = 429 then 'rate_limited' when status between 500 and 599 then 'server_error'
   when status is null then 'exception' else 'other' end as outcome,
   count(*)::bigint as attempts, count(distinct movie_id)::bigint as movies
@@ -204,8 +204,8 @@ from fetch_responses group by 1, 2
 
 ATTEMPT_OUTCOMES_SQL = f"""
 select attempt_id, movie_id,
-  case when {_OK} then 'ok' else 'failed' end as outcome,
-  case when {_OK} then null when status is null then 'exception'
+  case when {OK_SQL} then 'ok' else 'failed' end as outcome,
+  case when {OK_SQL} then null when status is null then 'exception'
     when status = 200 then 'bad_body' else 'http_' || status::varchar end as reason
 from fetch_responses
 """

@@ -1,6 +1,6 @@
-"""What visitors' requests say about movies and about the recommendations.
+"""What visitors' requests say about movies, the recommendations and the site.
 
-Both jobs follow clients through the request log. One client, such as a crawler,
+The jobs follow clients through the request log. One client, such as a crawler,
 may have made a large share of all requests, so no task ever holds a client's
 whole history.
 """
@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinespark.operators.browse import REQUEST_OUTCOMES_SQL, request_outcomes
 from cinespark.operators.recommend import Rules, recommend_in_rounds, title_seed_rows
 from cinespark.operators.requests import resolve_titles
-from cinespark.plans.ranking import global_rank
+from cinespark.plans.ranking import global_rank, running_max_before
 from cinespark.plans.storage import cut_lineage
 
 #: Clients whose movies are never paired with each other: those with the most
@@ -121,3 +122,66 @@ def recommendation_hits(requests: DataFrame, catalog: DataFrame, rules: Rules =
         .agg(F.sum("trials").alias("trials"), hits.alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("trials"))
     )
+
+
+def visits(requests: DataFrame, catalog: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """One row per visit: ``client_id, started_at, ended_at, requests, pages, lists, not_found, seconds_to_list``.
+
+    A visit ends when its client asks for nothing for longer than
+    ``pause_minutes``. ``pages`` and ``lists`` count the pages of the catalogue
+    and the recommendations that it was shown, ``not_found`` the titles that it
+    asked for in vain. ``seconds_to_list`` is the time to its first list, null
+    if it never got one.
+
+    Requests are numbered by client and time over all tasks. The request before
+    and the start of the visit are then running maxima over blocks of numbers,
+    so that a client's requests may lie in many tasks.
+    """
+    asked = requests.where("client_id is not null").dropDuplicates(["request_id"])
+    outcomes = request_outcomes(requests, catalog)
+    answered = asked.select("request_id", "client_id", "requested_at").join(outcomes, "request_id")
+    order = [F.col("client_id").asc(), F.col("requested_at").asc(), F.col("request_id").asc()]
+    numbered = global_rank(answered, order, "number").withColumn("at", F.unix_micros("requested_at"))
+    followed = running_max_before(numbered, ["client_id"], "number", "at", "before")
+    pause = F.col("at") - F.col("before")
+    begins = F.col("before").isNull() | (pause > pause_minutes * 60_000_000)
+    marked = cut_lineage(followed.withColumn("begin", F.when(begins, F.col("number"))))
+    visit = F.coalesce("begin", "earlier").alias("visit")
+    shown, listed = F.col("outcome") == "ok", F.col("route") == "/recommendations"
+    to_list = F.min(F.when(shown & listed, F.col("at"))) - F.min("at")
+    return (
+        running_max_before(marked, ["client_id"], "number", "begin", "earlier")
+        .select("*", visit)
+        .groupBy("client_id", "visit")
+        .agg(
+            F.min("requested_at").alias("started_at"),
+            F.max("requested_at").alias("ended_at"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(shown & ~listed).alias("pages"),
+            F.count_if(shown & listed).alias("lists"),
+            F.count_if(F.col("outcome") == "not_found").alias("not_found"),
+            (to_list / 1_000_000).alias("seconds_to_list"),
+        )
+        .drop("visit")
+    )
+
+
+# ---------------------------------------------------------------- the same results in SQL
+
+VISITS_SQL = f"""
+with outcomes as ({REQUEST_OUTCOMES_SQL}),
+asked as (select distinct on (request_id) request_id, client_id, requested_at from web_requests
+  where client_id is not null),
+paused as (select *, coalesce(requested_at - lag(requested_at) over steps > interval 30 minute, true) as begins
+  from asked join outcomes using (request_id)
+  window steps as (partition by client_id order by requested_at, request_id)),
+numbered as (select *, count(*) filter (begins) over (partition by client_id
+  order by requested_at, request_id rows unbounded preceding) as visit from paused)
+select client_id, min(requested_at) as started_at, max(requested_at) as ended_at, count(*)::bigint as requests,
+  count(*) filter (outcome = 'ok' and route = '/')::bigint as pages,
+  count(*) filter (outcome = 'ok' and route = '/recommendations')::bigint as lists,
+  count(*) filter (outcome = 'not_found')::bigint as not_found,
+  (epoch_us(min(requested_at) filter (outcome = 'ok' and route = '/recommendations'))
+    - epoch_us(min(requested_at))) / 1e6 as seconds_to_list
+from numbered group by client_id, visit
+"""

@@ -79,6 +79,19 @@ def test_hits_equal_a_replay_of_the_log(visited):
     assert sum(row["hits"] for row in rows) > 0 and all(row["hit_rate"] == row["hits"] / row["trials"] for row in rows)
 
 
+def test_a_visit_ends_after_a_long_pause(spark, visited):
+    """A made-up history with pauses of exactly, and just over, half an hour."""
+    _, catalog, _ = visited
+    start = datetime(2026, 6, 1, 23, 50)
+    log = [(0, "/", None), (1800, "/recommendations", "Film 3"), (3601, "/recommendations", "Unknown"), (3601, "/favicon.ico", None)]
+    rows = [(i, start + timedelta(seconds=after), 7, route, title, None) for i, (after, route, title) in enumerate(log)]
+    schema = "request_id long, requested_at timestamp, client_id long, route string, title string, page string"
+    requests = spark.createDataFrame([*rows[::-1], *rows[:2], (9, start, None, "/", None, None)], schema)
+    found = visitors.visits(requests, catalog).orderBy("started_at").collect()
+    assert [tuple(row)[3:] for row in found] == [(2, 1, 1, 0, 1800.0), (2, 0, 0, 1, None)]
+    assert visitors.visits(requests.limit(0), catalog).count() == 0
+
+
 def test_jobs_on_odd_tables(spark, odd):
     requests, catalog = read_requests(spark, odd), read_catalog(spark, odd)
     followed = visitors.followed_requests(requests, catalog).collect()
