@@ -539,7 +539,7 @@ def approx_recommend_all(spark, base) -> DataFrame:
 def refresh_recommendations(spark, base, out: str | None = None) -> DataFrame:
     """Store lists for the stored catalogue, merge the messages, and bring
     the stored lists up to date; return the refreshed lists."""
-    from cinespark.operators.refresh import refresh_lists, write_lists
+    from cinespark.operators.refresh import read_lists, refresh_lists, write_lists
 
     path = _out(spark, "refresh_recommendations", out)
     catalog = T.read_catalog(spark, base)
@@ -547,7 +547,7 @@ def refresh_recommendations(spark, base, out: str | None = None) -> DataFrame:
     merged = K.upsert_catalog(catalog, T.read_messages(spark, base))
     merged = write_table(merged, f"{path}/catalog")
     refresh_lists(spark, R.recommend_all(merged), f"{path}/lists", f"{path}/changes")
-    return spark.read.parquet(f"{path}/lists").select(*R.RECOMMENDATIONS_COLUMNS)
+    return read_lists(spark, f"{path}/lists")
 
 
 # ------------------------------------------------------------ models

@@ -1,11 +1,11 @@
 """Keeping the stored recommendation lists up to date.
 
-The serving table is Parquet, partitioned into seed buckets sized to the
-number of list rows. After the
-catalogue changes, the lists are recomputed and compared seed by seed with
-the stored ones through a digest of each list (ten rows at most, so
-gathering a list is bounded). Only buckets holding a changed, added or
-removed list are rewritten, with dynamic partition overwrite.
+The serving table lies in seed buckets sized to the number of list rows. After
+the catalogue changes, the lists are recomputed and compared seed by seed with
+the stored ones through a digest of each list (ten rows at most, so gathering a
+list is bounded). Only buckets holding a changed, added or removed list are
+written anew, and all go into service together: a refresh that fails leaves the
+former lists as they were.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.operators.recommend import RECOMMENDATIONS_COLUMNS
+from cinespark.plans.releases import Release, in_service
 from cinespark.plans.storage import bucket_count, cut_lineage, record_buckets, table_buckets
 
 
@@ -25,13 +26,29 @@ def _with_bucket(lists: DataFrame, buckets: int) -> DataFrame:
     return lists.select(*RECOMMENDATIONS_COLUMNS, _bucket(buckets))
 
 
+def _release(rows: DataFrame, path: str, buckets: set[str]) -> None:
+    """Put ``rows`` into service as the new content of ``buckets``; those without rows become empty."""
+    release = Release(rows.sparkSession, path)
+    filled = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    release.add_parts(rows, "bucket", filled)
+    release.add("empty", rows.drop("bucket").limit(0))
+    release.folders |= {name: release.folders["empty"] for name in buckets - release.folders.keys()}
+    release.put_in_service()
+
+
 def write_lists(lists: DataFrame, path: str) -> None:
     """Store ``lists`` as the serving table at ``path``, in seed buckets
     sized to the number of list rows."""
     stored = cut_lineage(lists)
     buckets = bucket_count(stored.count())
-    _with_bucket(stored, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
     record_buckets(lists.sparkSession, path, buckets)
+    _release(_with_bucket(stored, buckets), path, set(in_service(lists.sparkSession, path)))
+
+
+def read_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The lists in service at ``path``."""
+    folders = {table["folder"] for table in in_service(spark, path).values()}
+    return spark.read.parquet(*sorted(folders)).select(*RECOMMENDATIONS_COLUMNS)
 
 
 def list_digests(lists: DataFrame) -> DataFrame:
@@ -63,11 +80,10 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def refresh_lists(spark: SparkSession, new_lists: DataFrame, path: str, changes_path: str) -> DataFrame:
     """Bring the serving table at ``path`` in line with ``new_lists``,
-    rewriting only the buckets of seeds whose list changed. The changes are
+    writing anew only the buckets of seeds whose list changed. The changes are
     stored at ``changes_path`` and returned."""
     buckets = table_buckets(spark, path)
-    old = spark.read.parquet(path).select(*RECOMMENDATIONS_COLUMNS)
-    changes = cut_lineage(list_changes(old, new_lists))
+    changes = cut_lineage(list_changes(read_lists(spark, path), new_lists))
     changes.write.mode("overwrite").parquet(changes_path)
     touched = [
         r["bucket"]
@@ -75,21 +91,7 @@ def refresh_lists(spark: SparkSession, new_lists: DataFrame, path: str, changes_
         .distinct()
         .collect()
     ]
-    if not touched:
-        return changes
-    rows = cut_lineage(_with_bucket(new_lists, buckets).filter(F.col("bucket").isin(touched)))
-    filled = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
-    if filled != set(touched):
-        # A bucket lost all its lists; dynamic overwrite cannot empty a
-        # bucket, so the whole table is written again.
-        everything = cut_lineage(_with_bucket(new_lists, buckets))
-        everything.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        record_buckets(spark, path, buckets)
-        return changes
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    if touched:
+        rows = cut_lineage(_with_bucket(new_lists, buckets).filter(F.col("bucket").isin(touched)))
+        _release(rows, path, {str(bucket) for bucket in touched})
     return changes

@@ -1,11 +1,12 @@
-"""Refreshing stored recommendation lists in place."""
+"""Refreshing stored recommendation lists."""
 
 from __future__ import annotations
 
 import tempfile
 
-from cinespark.operators.recommend import RECOMMENDATIONS_COLUMNS
-from cinespark.operators.refresh import refresh_lists, write_lists
+import pytest
+
+from cinespark.operators.refresh import read_lists, refresh_lists, write_lists
 from cinespark.plans.storage import MIN_BUCKETS, table_buckets
 
 SCHEMA = "seed_id bigint, rank bigint, id bigint, title string, score bigint"
@@ -23,7 +24,7 @@ def test_refresh_rewrites_changed_lists_only(spark):
     assert table_buckets(spark, path) == MIN_BUCKETS
     changes = refresh_lists(spark, spark.createDataFrame(NEW, SCHEMA), path, changes_path)
     assert {tuple(r) for r in changes.collect()} == {(1, "changed"), (2, "removed"), (4, "added")}
-    stored = spark.read.parquet(path).select(*RECOMMENDATIONS_COLUMNS)
+    stored = read_lists(spark, path)
     assert sorted(stored.collect(), key=lambda r: (r[0], r[1])) == sorted(
         [tuple(r) for r in NEW], key=lambda r: (r[0], r[1])
     )
@@ -31,3 +32,22 @@ def test_refresh_rewrites_changed_lists_only(spark):
     assert table_buckets(spark, path) == MIN_BUCKETS
     again = refresh_lists(spark, spark.createDataFrame(NEW, SCHEMA), path, changes_path)
     assert again.count() == 0
+
+
+def test_a_failed_refresh_leaves_the_former_lists(spark, scratch, monkeypatch):
+    path = f"{scratch}/lists"
+    write_lists(spark.createDataFrame(OLD, SCHEMA), path)
+
+    def fail(*_):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("cinespark.plans.releases.Release.put_in_service", fail)
+        with pytest.raises(OSError):
+            refresh_lists(spark, spark.createDataFrame(NEW, SCHEMA), path, f"{scratch}/changes")
+    assert sorted(map(tuple, read_lists(spark, path).collect())) == sorted(OLD)
+
+    refresh_lists(spark, spark.createDataFrame([], SCHEMA), path, f"{scratch}/changes")
+    assert read_lists(spark, path).count() == 0
+    write_lists(spark.createDataFrame(OLD[2:], SCHEMA), path)
+    assert sorted(map(tuple, read_lists(spark, path).collect())) == sorted(OLD[2:])
