@@ -25,7 +25,7 @@ def in_parts(tiny, tmp_path_factory):
     return str(base)
 
 
-@pytest.mark.parametrize("name", ["dedupe_message_stream", "live_dashboard", "messages_per_hour_stream", "poll_to_topic_stream", "recommend_stream"])
+@pytest.mark.parametrize("name", ["dedupe_message_stream", "live_dashboard", "messages_per_hour_stream", "poll_to_topic_stream", "recommend_stream", "request_counts_stream"])
 def test_folder_of_parts_streams_like_one_file(spark, tiny, in_parts, name):
     expected, got = (getattr(jobs, name)(spark, base).toPandas() for base in (tiny, in_parts))
     assert len(got) > 0
