@@ -67,7 +67,8 @@ def recommend_requests(
 
     Each distinct requested title is answered once and the lists are joined
     back to the requests, so a title asked for by a tenth of all requests
-    costs one recommendation."""
+    costs one recommendation. The lists are shuffled to the requests: stored,
+    they may look small enough to broadcast, but take many times that memory."""
     resolved = resolve_titles(requests, catalog).filter(F.col("status") == "ok")
     asked_titles = resolved.select("title").distinct()
     seeds = title_seed_rows(catalog).join(asked_titles, "title", "left_semi")
@@ -75,7 +76,7 @@ def recommend_requests(
         "seed_key", "_asked"
     )
     return resolved.select("request_id", F.col("title").alias("_asked")).join(
-        lists, "_asked"
+        lists.hint("merge"), "_asked"
     ).select("request_id", "seed_id", "rank", "id", "title", "score")
 
 

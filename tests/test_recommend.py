@@ -190,3 +190,15 @@ def test_plans_avoid_cartesian_products(spark, tiny):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_seeds_are_broadcast_only_when_counted(spark):
+    catalog = golden_catalog(spark)
+    seeds, candidates = R.seed_features(catalog), R.candidate_features(catalog)
+
+    def plan(**small):
+        return R.scored_pairs(seeds, candidates, **small)._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" not in plan()
+    assert "BroadcastHashJoin" in plan(small_seeds=True)
+    assert "BroadcastHashJoin" in plan(small_candidates=True)
