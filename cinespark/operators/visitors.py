@@ -117,7 +117,7 @@ def recommendation_hits(requests: DataFrame, catalog: DataFrame, rules: Rules =
     listed = lists.select(F.col("seed_key").alias("title"), F.col("id").alias("next_id"), F.lit(True).alias("hit")).distinct()
     hits = F.coalesce(F.sum(F.when(F.col("hit"), F.col("trials"))), F.lit(0))
     return (
-        steps.join(listed, ["title", "next_id"], "left")
+        steps.join(listed.hint("merge"), ["title", "next_id"], "left")
         .groupBy("seed_id")
         .agg(F.sum("trials").alias("trials"), hits.alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("trials"))

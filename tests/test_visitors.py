@@ -79,6 +79,12 @@ def test_hits_equal_a_replay_of_the_log(visited):
     assert sum(row["hits"] for row in rows) > 0 and all(row["hit_rate"] == row["hits"] / row["trials"] for row in rows)
 
 
+def test_lists_are_not_broadcast_to_the_steps(spark, visited):
+    requests, catalog, _ = visited
+    plan = visitors.recommendation_hits(requests, catalog)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [title" in plan and "BroadcastHashJoin [title" not in plan
+
+
 def test_a_visit_ends_after_a_long_pause(spark, visited):
     """A made-up history with pauses of exactly, and just over, half an hour."""
     _, catalog, _ = visited
