@@ -7,6 +7,10 @@ whole history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,14 @@ from cinespark.plans.storage import cut_lineage
 HEAVY_CLIENTS = 8
 HEAVY_MOVIES = 100
 
+#: Movies looked up, once per client, in one block; a task compares two blocks.
+#: There are a few blocks at least, so that several tasks share the work.
+BLOCK = 250_000
+FEWEST_BLOCKS = 4
+
+#: Pairs of movies that a task counts at a time, unless one movie has more.
+PAIRS_AT_ONCE = 4_000_000
+
 
 def followed_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """``request_id, client_id, requested_at, title, seed_id`` of requests that found a movie."""
@@ -29,6 +41,45 @@ def followed_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return asked.select("request_id", "client_id", "requested_at").join(resolved, "request_id")
 
 
+def most_shared_in_block(k: int, pairs_at_once: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function from a block of movies and one of others, each with its clients,
+    to each movie's ``k`` others with most clients in common."""
+
+    def best(movies: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({name: np.empty(0, "int64") for name in ("seed_id", "id", "clients")})]
+        movies, others = movies.sort_values("seed_id"), others.sort_values("client_id")
+        clients, wanted = others["client_id"].to_numpy(), movies["client_id"].to_numpy()
+        first = np.searchsorted(clients, wanted)
+        sizes = np.searchsorted(clients, wanted, "right") - first
+        ids, at, code = np.unique(others["id"].to_numpy(), return_index=True, return_inverse=True)
+        other_notes = others["other_note"].to_numpy()[at]
+        seeds, starts = np.unique(movies["seed_id"].to_numpy(), return_index=True)
+        notes = movies["note"].to_numpy()[starts]
+        ends = np.append(starts[1:], len(movies))
+        pairs = np.append(0, np.cumsum(sizes))
+        low = 0
+        while low < len(seeds):
+            high = max(low + 1, np.searchsorted(pairs[ends], pairs[starts[low]] + pairs_at_once, "right"))
+            rows = slice(starts[low], ends[high - 1])
+            n = sizes[rows]
+            seed = np.repeat(np.repeat(np.arange(high - low), ends[low:high] - starts[low:high]), n)
+            place = np.arange(n.sum()) + np.repeat(first[rows] - (np.cumsum(n) - n), n)
+            pair, own = np.unique(seed * len(ids) + code[place], return_counts=True)
+            seed, other = low + pair // max(1, len(ids)), pair % max(1, len(ids))
+            total = own + np.bitwise_count(notes[seed] & other_notes[other])
+            different = seeds[seed] != ids[other]
+            seed, other, total = seed[different], other[different], total[different]
+            # Pairs are in order of seed and id, which a stable sort keeps among equals.
+            order = np.lexsort((-total, seed))
+            seed, other, total = seed[order], other[order], total[order]
+            top = np.arange(len(seed)) - np.searchsorted(seed, seed) < k
+            found.append(pd.DataFrame({"seed_id": seeds[seed[top]], "id": ids[other[top]], "clients": total[top]}))
+            low = high
+        return pd.concat(found)
+
+    return best
+
+
 def also_requested(
     requests: DataFrame,
     catalog: DataFrame,
@@ -39,7 +90,8 @@ def also_requested(
     """``seed_id, rank, id, clients``: the ``k`` other movies that most clients of a movie looked up.
 
     Ties go to the smaller id. Movies of ordinary clients are paired and
-    counted. A client with very many movies would add a pair for every two of
+    counted in tasks that compare two blocks of movies and pass on only the
+    best, so that the pairs themselves are never stored or shuffled. A client with very many movies would add a pair for every two of
     them; instead each movie notes which heavy clients asked for it. Movies
     with the same note are alike to them, so the best ``k + 1`` partners per
     note stand for all pairs that only heavy clients make: any other movie is
@@ -53,16 +105,17 @@ def also_requested(
     note = F.coalesce(F.bit_or(F.coalesce(*bits, F.lit(0))), F.lit(0)).cast("long")
     notes = cut_lineage(looked_up.groupBy("seed_id").agg(note.alias("note")))
 
-    light = looked_up.where(~is_heavy).join(notes, "seed_id")
-    other = light.select("client_id", F.col("seed_id").alias("id"), F.col("note").alias("other_note"))
-    shared = F.bit_count(F.col("note").bitwiseAND(F.col("other_note"))).cast("long")
-    paired = (
-        light.join(other, "client_id")
-        .where("seed_id != id")
-        .groupBy("seed_id", "id", "note", "other_note")
-        .agg(F.count(F.lit(1)).alias("own"))
-        .select("seed_id", "id", (F.col("own") + shared).alias("clients"))
+    light = cut_lineage(looked_up.where(~is_heavy).join(notes, "seed_id"))
+    blocks = max(FEWEST_BLOCKS, -(-light.count() // BLOCK))
+    own, every = F.pmod(F.xxhash64("seed_id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    movies = light.select("client_id", "seed_id", "note", own.cast("int").alias("a"), every.alias("b"))
+    others = light.select(
+        "client_id", F.col("seed_id").alias("id"), F.col("note").alias("other_note"), every.alias("a"), own.cast("int").alias("b")
     )
+    paired = movies.groupBy("a", "b").cogroup(others.groupBy("a", "b")).applyInPandas(
+        most_shared_in_block(k, PAIRS_AT_ONCE), "seed_id long, id long, clients long"
+    )
+    shared = F.bit_count(F.col("note").bitwiseAND(F.col("other_note"))).cast("long")
 
     # At most 2 ** heavy_clients notes, each with k + 1 movies.
     lowest = Window.partitionBy("other_note").orderBy("id")

@@ -54,6 +54,18 @@ def test_also_requested_equals_counting_all_pairs(visited, heavy):
     assert {tuple(row) for row in found.collect()} == most_shared(pairs)
 
 
+def test_pairs_of_movies_are_counted_in_blocks(visited, monkeypatch):
+    """Pairs are not shuffled, and small blocks and few pairs at once change no count."""
+    monkeypatch.setattr(visitors, "BLOCK", 150)
+    monkeypatch.setattr(visitors, "PAIRS_AT_ONCE", 40)
+    requests, catalog, log = visited
+    pairs = {(client, int(title.split()[1])) for _, _, client, _, title in log if client and title and title != "Unknown"}
+    found = visitors.also_requested(requests, catalog)
+    assert {tuple(row) for row in found.collect()} == most_shared(pairs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "Join [client_id" not in plan
+
+
 def replay(followed: list, listed: dict[int, set]) -> dict[int, tuple[int, int]]:
     """Trials and hits by movie, walking through each client's requests in order."""
     histories, totals = defaultdict(list), defaultdict(lambda: [0, 0])
