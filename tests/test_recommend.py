@@ -202,3 +202,11 @@ def test_seeds_are_broadcast_only_when_counted(spark):
     assert "BroadcastHashJoin" not in plan()
     assert "BroadcastHashJoin" in plan(small_seeds=True)
     assert "BroadcastHashJoin" in plan(small_candidates=True)
+
+
+def test_lowest_rows_of_cells_are_broadcast_to_the_seeds(spark):
+    """Seeds have a row for every cell they touch, so these rows must not be shuffled."""
+    catalog = golden_catalog(spark)
+    pairs = R.scored_pairs(R.seed_features(catalog), R.candidate_features(catalog), cell_limit=5)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
