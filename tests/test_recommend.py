@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from cinespark.operators import recommend as R
+from cinespark.plans import range_counts
 from cinespark.sources.tables import read_catalog
 
 from helpers import catalog_rows, duck, golden_catalog, id_scores
@@ -210,3 +213,38 @@ def test_lowest_rows_of_cells_are_broadcast_to_the_seeds(spark):
     pairs = R.scored_pairs(R.seed_features(catalog), R.candidate_features(catalog), cell_limit=5)
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("masked", [True, False])
+def test_candidate_counts_do_not_form_pairs(spark, monkeypatch, masked):
+    """Counted by ranges over several strips, with null and negative values, frequent titles and many genres."""
+    rng = random.Random(5)
+    names = ["A", "B", "C", "D", "E"]
+    rows = [
+        dict(
+            id=rng.choice([None, *range(60)]),
+            title=rng.choice([None, "", "Often", "Often", f"Film {i % 70}"]),
+            genres_name=rng.choice([None, [None], rng.sample(names, rng.randint(0, 4)), rng.sample(names, 2)]),
+            popularity=rng.choice([None, -3.0, 0.0, 10.0, 12.0, round(rng.uniform(1, 30), 2)]),
+            vote_average=rng.choice([None, 0.0, 5.0, 6.0, round(rng.uniform(0, 10), 1)]),
+        )
+        for i in range(300)
+    ]
+    catalog = catalog_rows(spark, rows)
+    if not masked:
+        monkeypatch.setattr(R, "MASK_BITS", 3)
+    pairs = R.scored_pairs(R.seed_features(R.unique_movies(catalog)), R.candidate_features(catalog))
+    expected = {r["seed_key"]: r["count"] for r in pairs.groupBy("seed_key").count().collect()}
+    monkeypatch.setattr(range_counts, "ROWS_PER_STRIP", 900)
+    monkeypatch.setattr(R, "SAME_TITLE_ROWS", 20)
+
+    def forbidden(*args, **kwargs):
+        raise AssertionError("pairs were formed")
+
+    with monkeypatch.context() as whole:
+        whole.setattr(R, "scored_pairs", forbidden)
+        counts = {r["seed_id"]: r["candidates"] for r in R.candidate_counts(catalog).collect()}
+    assert counts == {seed: expected.get(seed, 0) for seed in counts}
+    assert len(counts) == len({r["id"] for r in rows} - {None})
+    monkeypatch.setattr(R, "COUNTED_GENRES", 2)
+    assert {r["seed_id"]: r["candidates"] for r in R.candidate_counts(catalog).collect()} == counts
