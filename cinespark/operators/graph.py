@@ -46,6 +46,41 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """``id, component``: the smallest id reachable over links taken as
     undirected. A node without links is its own component.
 
+    Lists name few of all movies. A node that sends links only ties together
+    the nodes it points to, so these are tied to the smallest of them, and the
+    rounds run over the nodes that links point to. All others then take the
+    component of their smallest target."""
+    listed = cut_lineage(edges.select(F.col("dst").alias("node")).distinct())
+    targets = cut_lineage(edges.groupBy("src").agg(F.min("dst").alias("_target")))
+    listed_senders = targets.join(listed.withColumnRenamed("node", "src"), "src", "left_semi")
+    ties = (
+        edges.join(targets, "src")
+        .select(F.col("_target").alias("src"), "dst")
+        .unionByName(listed_senders.select("src", F.col("_target").alias("dst")))
+        .filter(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+    inner = _smallest_labels(listed, cut_lineage(ties), max_rounds)
+    senders = targets.join(listed.withColumnRenamed("node", "src"), "src", "left_anti")
+    linked = cut_lineage(
+        inner.unionByName(
+            senders.join(inner.withColumnRenamed("node", "_target"), "_target").select(
+                F.col("src").alias("node"), "label"
+            )
+        )
+    )
+    smallest = linked.join(nodes, "node", "left_semi").groupBy("label").agg(F.min("node").alias("component"))
+    alone = nodes.join(linked, "node", "left_anti")
+    return (
+        linked.join(smallest, "label")
+        .select(F.col("node").alias("id"), "component")
+        .unionByName(alone.select(F.col("node").alias("id"), F.col("node").alias("component")))
+    )
+
+
+def _smallest_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """``node, label``: the smallest node reachable over undirected links.
+
     Each round every node takes the smallest label among itself and its
     neighbours (a self-link carries its own label, so the round reads the
     labels once). Every few rounds, right after the labels are stored,
@@ -101,7 +136,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         links.unpersist()
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     links.unpersist()
-    return labels.select(F.col("node").alias("id"), F.col("label").alias("component"))
+    return labels
 
 
 def link_rank(

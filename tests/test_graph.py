@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from cinespark.operators import graph
 from cinespark.operators.graph import connected_components, link_rank
 
 EDGES = [(1, 2), (2, 3), (3, 1), (4, 5), (6, 6), (7, 8), (8, 9), (9, 10), (10, 11), (11, 12), (12, 13)]
@@ -96,3 +97,23 @@ def test_components_settle_when_links_reach_beyond_the_nodes(spark):
     edges = spark.createDataFrame([(2, 9), (9, 1)], "src bigint, dst bigint")
     got = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert {v: got[v] for v in (1, 2, 3)} == {1: 1, 2: 1, 3: 3}
+
+
+def _few_listed(spark):
+    """Many nodes point to few: 400 nodes, 300 that send links, 3 that receive them."""
+    edges = [(n, 200 + n % 2) for n in range(1, 301) if n not in (200, 201)] + [(200, 399), (399, 200)]
+    return spark.range(1, 401).withColumnRenamed("id", "node"), spark.createDataFrame(edges, "src bigint, dst bigint")
+
+
+def test_component_rounds_hold_listed_nodes_only(spark, monkeypatch):
+    nodes, edges = _few_listed(spark)
+    held, keep = [], graph._keep
+
+    def kept(df, round_no):
+        held.append(df.count())
+        return keep(df, round_no)
+
+    monkeypatch.setattr(graph, "_keep", kept)
+    components = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert held and max(held) == 3
+    assert components == {n: n if n > 300 else 2 - n % 2 for n in range(1, 401)} | {399: 2}
