@@ -157,6 +157,10 @@ def link_rank(
     term left out, and r = x / sum(x). So the rounds iterate x with no
     scalar fed back from the driver, and one division at the end gives r.
 
+    A node that no link points to has x = (1 - d) / N from the start. What such
+    nodes pass on is added up once, and the rounds run over the others, which
+    are few where lists name the same movies.
+
     The weighted links are stored once, hash partitioned by source, and the
     rank vector stays partitioned by node, so a round joins them in place
     and shuffles only the sums per destination, combined in each task
@@ -169,19 +173,34 @@ def link_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("id"), F.lit(0.0).alias("rank_score"))
+    base = (1.0 - damping) / n
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = edges.join(out_degree, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
+    weighted = cut_lineage(
+        edges.join(out_degree, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
+    )
+    listed = cut_lineage(edges.select(F.col("dst").alias("node")).distinct())
+    listed_sources = listed.withColumnRenamed("node", "src")
+    unlisted = cut_lineage(nodes.join(listed, "node", "left_anti"))
+    passed_on = (
+        weighted.join(unlisted.withColumnRenamed("node", "src"), "src", "left_semi")
+        .groupBy(F.col("dst").alias("node"))
+        .agg((F.sum("_w") * F.lit(base * damping)).alias("_given"))
+    )
     # A weightless link from each node to itself carries its previous value
-    # through the same join and keeps nodes without links in.
-    selves = nodes.select(
-        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("_w")
+    # and its fixed part through the same join and keeps all nodes in.
+    selves = listed.join(passed_on, "node", "left").select(
+        F.col("node").alias("src"),
+        F.col("node").alias("dst"),
+        F.lit(None).cast("double").alias("_w"),
+        (F.lit(base) + F.coalesce("_given", F.lit(0.0))).alias("_fixed"),
     )
+    inner = weighted.join(listed_sources, "src", "left_semi").withColumn("_fixed", F.lit(None).cast("double"))
     links = (
-        cut_lineage(weighted.unionByName(selves))
+        cut_lineage(inner.unionByName(selves))
         .repartition(parts, "src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    base = (1.0 - damping) / n
+    still = unlisted.count() * base
 
     def advance(ranks: DataFrame) -> DataFrame:
         """One round: ``node, x`` to ``node, x, _previous``."""
@@ -191,20 +210,23 @@ def link_rank(
             .agg(
                 F.coalesce(F.sum(F.col("x") * F.col("_w")), F.lit(0.0)).alias("_in"),
                 F.max(F.when(F.col("_w").isNull(), F.col("x"))).alias("_previous"),
+                F.max("_fixed").alias("_fixed"),
             )
-            .select("node", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("x"), "_previous")
+            .select("node", (F.col("_fixed") + F.lit(damping) * F.col("_in")).alias("x"), "_previous")
         )
 
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("x")).repartition(parts, "node")
+    ranks = listed.select("node", F.lit(1.0 / n).alias("x")).repartition(parts, "node")
     rounds = 0
     while True:
         for _ in range(CHECKPOINT_EVERY - 1):
             ranks = advance(ranks).select("node", "x")
         stored = cut_lineage(advance(ranks))
         rounds += CHECKPOINT_EVERY
-        total, moved = stored.agg(
-            F.sum("x"), F.sum(F.abs(F.col("x") - F.col("_previous")))
+        inside, moved = stored.agg(
+            F.coalesce(F.sum("x"), F.lit(0.0)),
+            F.coalesce(F.sum(F.abs(F.col("x") - F.col("_previous"))), F.lit(0.0)),
         ).first()
+        total = inside + still
         ranks = stored.select("node", "x").repartition(parts, "node")
         if moved / total < tolerance:
             break
@@ -212,4 +234,5 @@ def link_rank(
             links.unpersist()
             raise RuntimeError(f"rank did not settle in {max_rounds} rounds")
     links.unpersist()
-    return stored.select(F.col("node").alias("id"), (F.col("x") / F.lit(total)).alias("rank_score"))
+    everyone = stored.select("node", "x").unionByName(unlisted.select("node", F.lit(base).alias("x")))
+    return everyone.select(F.col("node").alias("id"), (F.col("x") / F.lit(total)).alias("rank_score"))

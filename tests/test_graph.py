@@ -117,3 +117,21 @@ def test_component_rounds_hold_listed_nodes_only(spark, monkeypatch):
     components = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert held and max(held) == 3
     assert components == {n: n if n > 300 else 2 - n % 2 for n in range(1, 401)} | {399: 2}
+
+
+def test_rank_rounds_hold_listed_nodes_only(spark, monkeypatch):
+    nodes, edges = _few_listed(spark)
+    held, cut = [], graph.cut_lineage
+
+    def stored(df):
+        out = cut(df)
+        if "_previous" in df.columns:
+            held.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "cut_lineage", stored)
+    ranks = {r["id"]: r["rank_score"] for r in link_rank(nodes, edges).collect()}
+    assert held and max(held) == 3
+    expected = _solve_rank(list(range(1, 401)), edges.collect())
+    assert ranks.keys() == expected.keys()
+    assert all(abs(ranks[n] - expected[n]) < 1e-9 for n in ranks)
