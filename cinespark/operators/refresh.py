@@ -2,8 +2,8 @@
 
 The serving table lies in seed buckets sized to the number of list rows. After
 the catalogue changes, the lists are recomputed and compared seed by seed with
-the stored ones through a digest of each list (ten rows at most, so gathering a
-list is bounded). Only buckets holding a changed, added or removed list are
+the stored ones through a digest of each list, which adds up from its rows
+without gathering them. Only buckets holding a changed, added or removed list are
 written anew, and all go into service together: a refresh that fails leaves the
 former lists as they were.
 """
@@ -52,13 +52,14 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_digests(lists: DataFrame) -> DataFrame:
-    """``seed_id, digest``: one digest per seed's whole ranked list."""
-    return lists.groupBy("seed_id").agg(
-        F.sha2(
-            F.to_json(F.sort_array(F.collect_list(F.struct("rank", "id", "title", "score")))),
-            256,
-        ).alias("digest")
-    )
+    """``seed_id, digest``: one digest per seed's whole ranked list.
+
+    It holds the number of rows and 128 bits combined from their hashes. Hashes
+    pass over nulls, so what is null is hashed as well."""
+    columns = ["rank", "id", "title", "score"]
+    row = [*columns, *[F.isnull(c) for c in columns]]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *row)).alias(f"half{half}") for half in (1, 2)]
+    return lists.groupBy("seed_id").agg(F.struct(F.count(F.lit(1)).alias("rows"), *halves).alias("digest"))
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -83,6 +84,8 @@ def refresh_lists(spark: SparkSession, new_lists: DataFrame, path: str, changes_
     writing anew only the buckets of seeds whose list changed. The changes are
     stored at ``changes_path`` and returned."""
     buckets = table_buckets(spark, path)
+    # Stored once: compared with the former lists, then written.
+    new_lists = cut_lineage(new_lists)
     changes = cut_lineage(list_changes(read_lists(spark, path), new_lists))
     changes.write.mode("overwrite").parquet(changes_path)
     touched = [
@@ -92,6 +95,6 @@ def refresh_lists(spark: SparkSession, new_lists: DataFrame, path: str, changes_
         .collect()
     ]
     if touched:
-        rows = cut_lineage(_with_bucket(new_lists, buckets).filter(F.col("bucket").isin(touched)))
+        rows = _with_bucket(new_lists, buckets).filter(F.col("bucket").isin(touched))
         _release(rows, path, {str(bucket) for bucket in touched})
     return changes

@@ -37,6 +37,13 @@ def test_upsert_is_idempotent(spark, small):
     )
 
 
+def test_messages_are_parsed_once(spark, small):
+    newest = K.newest_messages(read_messages(spark, small))
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "from_json(" in line]
+    assert len(parsing) == 1
+
+
 def test_change_feed(spark):
     stored = catalog_rows(
         spark, [dict(id=1, title="same", popularity=1.0), dict(id=2, title="old", popularity=2.0)]

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from cinespark.operators.refresh import read_lists, refresh_lists, write_lists
+from cinespark.operators.refresh import list_changes, read_lists, refresh_lists, write_lists
 from cinespark.plans.storage import MIN_BUCKETS, table_buckets
 
 SCHEMA = "seed_id bigint, rank bigint, id bigint, title string, score bigint"
@@ -34,6 +34,15 @@ def test_refresh_rewrites_changed_lists_only(spark):
     assert again.count() == 0
 
 
+def test_any_difference_changes_a_list(spark):
+    old = [(1, 1, 10, "a", 2), (2, 1, 10, None, 2), (3, 1, None, "a", 2), (4, 1, 10, "a", 2), (4, 2, 11, "b", 2)]
+    new = [(1, 1, 10, None, 2), (2, 1, 10, None, 2), (3, 1, 2, "a", None), (4, 1, 11, "b", 2), (4, 2, 10, "a", 2)]
+    compared = list_changes(spark.createDataFrame(old, SCHEMA), spark.createDataFrame(new, SCHEMA))
+    assert {tuple(r) for r in compared.collect()} == {(1, "changed"), (3, "changed"), (4, "changed")}
+    # Comparing takes one digest a list from each task, not its rows.
+    assert "collect_list" not in compared._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_failed_refresh_leaves_the_former_lists(spark, scratch, monkeypatch):
     path = f"{scratch}/lists"
     write_lists(spark.createDataFrame(OLD, SCHEMA), path)
