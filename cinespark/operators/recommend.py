Read only a round's own candidates (refresh_recommendations)

Symptom: refresh_recommendations read 17.3 million rows to refresh 0.99 million list rows over 72,167 movies and 75,095 messages.
Evidence: Each round of the search takes a range of movie ids, but scanned all stored candidates several times, as rows lay in no order and the range's bounds could not be compared with the files' statistics. The id bounds took two passes for each catalogue, and finding the buckets of a list table one more pass over it.
Fix: Candidates are stored in order of id and filtered by whole numbers, so files outside the range are skipped. All bounds come from one pass, and the buckets are noted while the table is written.
Effect: at 1 GB of input CPU 1287 -> 1204 s, shuffle 3.01 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3287 -> 3424 s, shuffle 18.55 -> 18.41 GB, spill 0.00 -> 0.00 GB, read 17.43 -> 11.21 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 1307 -> 1233 s, shuffle 3.01 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -634,24 +634,42 @@ FIRST_BLOCK_PER_ROW = {3: 200, 2: 100}
 BLOCK_GROWTH = 8
 
 
-def _id_blocks(cands: DataFrame, first: int) -> list[Column]:
-    """Conditions on ``id`` cutting the candidates into blocks of rising ids,
-    growing geometrically from ``first`` rows, with rows without id last
-    (when there are any).
-    The bounds come from a bounded quantile sketch of the ids."""
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly like :func:`deal_out`, with rising ids from task to task.
+
+    Once stored, a filter on a range of ids skips the files without any. The
+    random number spreads rows of the same id, or of none, over several tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_tie", F.rand(17)).repartitionByRange(tasks, "id", "_tie").drop("_tie")
+
+
+def _id_blocks(cands: DataFrame, firsts: list[int]) -> list[list[Column]]:
+    """For each of ``firsts``, conditions on ``id`` cutting the candidates into
+    blocks of rising ids, growing geometrically from so many rows, with rows
+    without id last (when there are any).
+    The bounds of all come from one bounded quantile sketch of the ids."""
     counts = cands.agg(
         F.count("id").alias("with_id"), F.count(F.lit(1)).alias("rows")
     ).first()
     total, without_id = counts["with_id"], counts["rows"] - counts["with_id"]
-    blocks: list[Column] = []
-    if total:
-        share = min(1.0, first / total)
-        shares = []
+    shares = []
+    for first in firsts:
+        share, own = min(1.0, first / total) if total else 1.0, []
         while share < 1.0:
-            shares.append(share)
+            own.append(share)
             share *= BLOCK_GROWTH
-        with_id = cands.filter(F.col("id").isNotNull())
-        bounds = sorted(set(with_id.approxQuantile("id", shares, 1e-4))) if shares else []
+        shares.append(own)
+    wanted = sorted({share for own in shares for share in own})
+    with_id = cands.filter(F.col("id").isNotNull())
+    # Whole numbers, as ids are: only these are compared with the ranges of stored files.
+    ids = map(int, with_id.approxQuantile("id", wanted, 1e-4)) if wanted else []
+    bound_of = dict(zip(wanted, ids, strict=True))
+    return [_blocks_between(sorted({bound_of[share] for share in own}), total > 0, without_id > 0) for own in shares]
+
+
+def _blocks_between(bounds: list[int], with_id: bool, without_id: bool) -> list[Column]:
+    blocks: list[Column] = []
+    if with_id:
         low = None
         for bound in bounds:
             cond = F.col("id") <= F.lit(bound)
@@ -682,13 +700,14 @@ def recommend_in_rounds(
     k = rules.k
     code = genre_code(catalog)
     open_seeds = cut_lineage(seed_features(seed_rows, key, code).withColumn("_need", F.lit(k).cast("long")))
-    # Stored once and evenly dealt, since every round reads them.
-    cands = cut_lineage(deal_out(candidate_features(catalog, code)))
+    # Stored once and in order of id, so that each round reads little more than its block.
+    cands = cut_lineage(_in_id_order(candidate_features(catalog, code)))
     cols = ["seed_key", "seed_id", "id", "title", "score"]
     parts = []
-    for points in (3, 2):
+    levels = (3, 2)
+    for points, blocks in zip(levels, _id_blocks(cands, [FIRST_BLOCK_PER_ROW[p] * k for p in levels]), strict=True):
         level = replace(rules, min_match=points)
-        for block in _id_blocks(cands, FIRST_BLOCK_PER_ROW[points] * k):
+        for block in blocks:
             if open_seeds.isEmpty():
                 break
             offered = cands.filter(block)

@@ -27,10 +27,9 @@ def _with_bucket(lists: DataFrame, buckets: int) -> DataFrame:
 
 
 def _release(rows: DataFrame, path: str, buckets: set[str]) -> None:
-    """Put ``rows`` into service as the new content of ``buckets``; those without rows become empty."""
+    """Put stored ``rows`` into service as the new content of ``buckets``; those without rows become empty."""
     release = Release(rows.sparkSession, path)
-    filled = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    release.add_parts(rows, "bucket", filled)
+    release.add_parts(rows, "bucket")
     release.add("empty", rows.drop("bucket").limit(0))
     release.folders |= {name: release.folders["empty"] for name in buckets - release.folders.keys()}
     release.put_in_service()

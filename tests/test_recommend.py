@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinespark.operators import recommend as R
 from cinespark.plans import range_counts
+from cinespark.plans.storage import cut_lineage
 from cinespark.sources.tables import read_catalog
 
 from helpers import catalog_rows, duck, golden_catalog, id_scores
@@ -248,3 +249,18 @@ def test_candidate_counts_do_not_form_pairs(spark, monkeypatch, masked):
     assert len(counts) == len({r["id"] for r in rows} - {None})
     monkeypatch.setattr(R, "COUNTED_GENRES", 2)
     assert {r["seed_id"]: r["candidates"] for r in R.candidate_counts(catalog).collect()} == counts
+
+
+def test_blocks_read_only_files_with_their_ids(spark):
+    # Ids come in no order; one is repeated and some are missing.
+    ids = spark.range(3000).selectExpr("CASE WHEN id % 10 = 0 THEN NULL WHEN id % 5 = 0 THEN 7 ELSE id * 7919 % 3000 END AS id")
+    stored = cut_lineage(R._in_id_order(ids))
+    for blocks in R._id_blocks(stored, [100, 1000]):
+        parts = [[row["id"] for row in stored.filter(block).collect()] for block in blocks]
+        assert sorted(map(str, sum(parts, []))) == sorted(str(row["id"]) for row in ids.collect())
+        assert parts[-1] == [None] * 300
+        known = [part for part in parts[:-1] if part]
+        assert all(max(low) < min(high) for low, high in zip(known, known[1:]))
+    last = stored.filter(blocks[-2])
+    assert "PushedFilters: [IsNotNull(id), GreaterThan(id," in last._jdf.queryExecution().executedPlan().toString()
+    assert last.select(F.input_file_name()).distinct().count() < stored.select(F.input_file_name()).distinct().count()
